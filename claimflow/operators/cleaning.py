@@ -204,43 +204,30 @@ def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     return dedup_keep_last(df).select(CLEAN_COLUMNS)
 
 
-def cleaning_counts(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    """Row accounting of the chain in one pass, without re-running it per step.
+def feed_counts(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
+    """Row accounting of steps 1-5 and the corrections, in one scan with no shuffle.
 
-    One row: ``rows_in``, rows after each dropping step, ``rows_out``, plus the
-    corrections (missing amounts after step 1, invalid codes after step 5).
+    The dropping steps and the corrections depend only on each row, so they
+    are counted with conditional counts; only the number of surviving
+    fingerprints needs the cleaned rows.
     """
     typed = with_money(conform_feed(raw))
-    rows_in = typed.agg(F.count(F.lit(1)).alias("rows_in"))
-    df = impute_claim_amount(drop_null_ids(typed))
+    ids = F.col("claim_id").isNotNull() & F.col("patient_id").isNotNull()
     future = is_future_submission(cfg)
     seq = is_invalid_sequence()
-    df = df.withColumns({"_f4": future, "_f5": seq, "_ok": ~future & ~seq})
-    df = with_dedup_hash(df)
-    counts = df.agg(
-        F.count(F.lit(1)).alias("after_ids"),
-        F.count_if(~F.col("_f4")).alias("after_future"),
-        F.count_if(F.col("_ok")).alias("after_sequence"),
-        F.count_distinct(F.when(F.col("_ok"), F.col("dedup_hash"))).alias("rows_out"),
-        F.count_if(F.col("amount_imputed") == 1).alias("_imputed"),
-        F.count_if(F.col("claim_amount").isNull()).alias("_still_missing"),
-        F.count_if(F.col("_ok") & ~fx.icd10_valid(cfg)).alias("codes_invalid"),
-    )
-    merged = rows_in.unionByName(counts, allowMissingColumns=True)
-    return merged.agg(
-        F.max("rows_in").alias("rows_in"),
-        F.max("after_ids").alias("after_ids"),
-        F.max("after_future").alias("after_future"),
-        F.max("after_sequence").alias("after_sequence"),
-        F.max("rows_out").alias("rows_out"),
-        (F.max("_imputed") + F.max("_still_missing")).alias("amounts_missing"),
-        F.max("codes_invalid").alias("codes_invalid"),
+    return typed.agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(ids).alias("after_ids"),
+        F.count_if(ids & ~future).alias("after_future"),
+        F.count_if(ids & ~future & ~seq).alias("after_sequence"),
+        F.count_if(ids & F.col("claim_amount").isNull()).alias("amounts_missing"),
+        F.count_if(ids & ~future & ~seq & ~fx.icd10_valid(cfg)).alias("codes_invalid"),
     )
 
 
-def transform_audit(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    """Rows before and after each dropping step of the chain."""
-    c = cleaning_counts(raw, cfg)
+def audit_rows(counts: DataFrame) -> DataFrame:
+    """Unpivot accounting counts into one row per dropping step."""
+    c = counts
     steps = [
         (1, "drop_null_ids", "rows_in", "after_ids"),
         (2, "remove_future_dates", "after_ids", "after_future"),
@@ -262,3 +249,11 @@ def transform_audit(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
         c.select(F.inline(rows))
         .withColumn("rows_affected", F.col("rows_before") - F.col("rows_after"))
     )
+
+
+def transform_audit(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
+    """Rows before and after each dropping step of the chain."""
+    out = clean_claims(raw, cfg).agg(F.count(F.lit(1)).alias("rows_out"))
+    merged = feed_counts(raw, cfg).unionByName(out, allowMissingColumns=True)
+    counts = merged.agg(*[F.max(c).alias(c) for c in merged.columns])
+    return audit_rows(counts)
