@@ -26,6 +26,7 @@ from claimflow.functions import features as fx
 from claimflow.functions.numeric import MONEY, money
 from claimflow.operators.median import half_of, median_from_histogram, value_histogram
 from claimflow.schemas import CLEAN_CLAIMS, RAW_CLAIMS, conform
+from claimflow.session import ensure_checkpoint_dir
 
 RAW_COLUMNS = [f.name for f in RAW_CLAIMS.fields]
 CLEAN_COLUMNS = [f.name for f in CLEAN_CLAIMS.fields]
@@ -60,42 +61,57 @@ def specialty_medians(df: DataFrame) -> DataFrame:
     Returns ``provider_specialty`` and ``median_cents``; the row with a null
     specialty carries the median over every row, which is what a claim with
     no specialty takes. A specialty whose amounts are all missing has no row.
+    Each amount is counted once for its specialty and once for the overall
+    group, so one histogram shuffle serves both.
     """
-    cents = F.col("claim_amount").try_cast(MONEY) * 100
-    amounts = df.select("provider_specialty", cents.cast("long").alias("c"))
-    hist = value_histogram(amounts, ["provider_specialty"], "c")
-    per_specialty = median_from_histogram(
-        hist.where(F.col("provider_specialty").isNotNull()), ["provider_specialty"]
+    cents = (F.col("claim_amount").try_cast(MONEY) * 100).cast("long")
+    groups = F.array(
+        F.struct(F.lit(1).alias("is_all"), F.lit(None).cast("string").alias("spec")),
+        F.struct(F.lit(0).alias("is_all"), F.col("provider_specialty").alias("spec")),
     )
-    overall = median_from_histogram(
-        hist.groupBy("v").agg(F.sum("cnt").alias("cnt")).withColumn("g", F.lit(0)), ["g"]
-    ).select(F.lit(None).cast("string").alias("provider_specialty"), "median_x2")
-    return per_specialty.unionByName(overall).select(
-        "provider_specialty", half_of().alias("median_cents")
+    amounts = (
+        df.select(F.explode(groups).alias("g"), cents.alias("c"))
+        .select("g.is_all", "g.spec", "c")
+        .where((F.col("is_all") == 1) | F.col("spec").isNotNull())
     )
+    hist = value_histogram(amounts, ["is_all", "spec"], "c")
+    medians = median_from_histogram(hist, ["is_all", "spec"])
+    return medians.select(F.col("spec").alias("provider_specialty"), half_of().alias("median_cents"))
+
+
+# A median table up to this many rows (one per specialty) is broadcast to the
+# feed; beyond it, only the rows with a missing amount are joined to it.
+MEDIAN_BROADCAST_ROWS = 1_000_000
 
 
 def impute_claim_amount(df: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Fill a missing billed amount with its specialty's exact median; add ``amount_imputed``.
 
-    Rows with an amount present bypass the join entirely, so only the few
-    rows needing a value are shuffled against the (tiny) median table.
+    The medians (one row per specialty) are materialised with a reliable
+    checkpoint and counted. Within ``MEDIAN_BROADCAST_ROWS`` they are
+    broadcast, and the feed is read once with no shuffle. Beyond that, rows
+    with an amount bypass the join and only the rows needing a value are
+    shuffled against the median table.
     """
     dtype = df.schema["claim_amount"].dataType
     medians = specialty_medians(df) if medians is None else medians
+    ensure_checkpoint_dir(df.sparkSession)
+    medians = medians.withColumnRenamed("provider_specialty", "_spec").checkpoint()
     miss = _missing(F.col("claim_amount"), dtype)
-    present = df.where(~miss).withColumn("amount_imputed", F.lit(0))
-    absent = df.where(miss)
     if isinstance(dtype, T.DecimalType):
         filled = (F.col("median_cents").cast(T.DecimalType(38, 0)) / 100).cast(dtype)
     else:
         filled = (F.col("median_cents") / F.lit(100.0)).cast(dtype)
-    joined = absent.join(
-        medians.withColumnRenamed("provider_specialty", "_spec"),
-        F.col("provider_specialty").eqNullSafe(F.col("_spec")),
-        "left",
-    )
-    imputed = joined.select(
+    on = F.col("provider_specialty").eqNullSafe(F.col("_spec"))
+    if medians.count() <= MEDIAN_BROADCAST_ROWS:
+        joined = df.join(F.broadcast(medians), on, "left")
+        return joined.select(
+            *[F.when(miss, filled).otherwise(F.col(c)).alias(c) if c == "claim_amount" else F.col(c)
+              for c in df.columns],
+            F.when(miss & F.col("median_cents").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("amount_imputed"),
+        )
+    present = df.where(~miss).withColumn("amount_imputed", F.lit(0))
+    imputed = df.where(miss).join(medians, on, "left").select(
         *[filled.alias(c) if c == "claim_amount" else F.col(c) for c in df.columns],
         F.when(F.col("median_cents").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("amount_imputed"),
     )
@@ -135,36 +151,49 @@ def validate_icd10(df: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     )
 
 
+def feature_columns(cfg: ClaimsConfig = DEFAULT) -> dict[str, Column]:
+    """Every derived column as an expression over the feed columns (amounts as money)."""
+    days = fx.processing_days()
+    limit = fx.sla_threshold(cfg)
+    gap = fx.payment_gap()
+    return {
+        "processing_days": days,
+        "submission_lag_days": fx.submission_lag_days(),
+        "sla_threshold": limit,
+        "sla_breach": fx.sla_breach(days, limit),
+        "payment_gap": gap,
+        "payment_gap_pct": fx.payment_gap_pct(gap),
+        "claim_risk_tier": fx.claim_risk_tier(cfg),
+        "year_month": fx.year_month(),
+        "pending_age_bucket": fx.pending_age_bucket(cfg),
+    }
+
+
+TURNAROUND = ("processing_days", "submission_lag_days", "sla_threshold", "sla_breach")
+PAYMENT = ("payment_gap", "payment_gap_pct", "claim_risk_tier")
+CALENDAR = ("year_month", "pending_age_bucket")
+
+
+def _with(df: DataFrame, names: tuple[str, ...], cfg: ClaimsConfig) -> DataFrame:
+    exprs = feature_columns(cfg)
+    return df.withColumns({n: exprs[n] for n in names})
+
+
 def turnaround_features(df: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    df = df.withColumns(
-        {
-            "processing_days": fx.processing_days(),
-            "submission_lag_days": fx.submission_lag_days(),
-            "sla_threshold": fx.sla_threshold(cfg),
-        }
-    )
-    return df.withColumn("sla_breach", fx.sla_breach(F.col("processing_days"), F.col("sla_threshold")))
+    return _with(df, TURNAROUND, cfg)
 
 
 def payment_features(df: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     """Gap, gap percentage and risk tier; amounts must already be money."""
-    df = df.withColumn("payment_gap", fx.payment_gap())
-    return df.withColumns(
-        {
-            "payment_gap_pct": fx.payment_gap_pct(F.col("payment_gap")),
-            "claim_risk_tier": fx.claim_risk_tier(cfg),
-        }
-    )
+    return _with(df, PAYMENT, cfg)
 
 
 def calendar_features(df: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    return df.withColumns(
-        {"year_month": fx.year_month(), "pending_age_bucket": fx.pending_age_bucket(cfg)}
-    )
+    return _with(df, CALENDAR, cfg)
 
 
 def add_features(df: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    return calendar_features(payment_features(turnaround_features(df, cfg), cfg), cfg)
+    return _with(df, TURNAROUND + PAYMENT + CALENDAR, cfg)
 
 
 def with_dedup_hash(df: DataFrame) -> DataFrame:
@@ -188,20 +217,42 @@ def dedup_keep_last(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def typed_feed(raw: DataFrame) -> DataFrame:
+    """The feed with its declared schema and amounts as money, in one projection."""
+    df = conform_feed(raw)
+    return df.select(
+        *[money(c).alias(c) if c in ("claim_amount", "approved_amount") else F.col(c) for c in df.columns]
+    )
+
+
 def prepare(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     """Steps 1-3 on the typed feed: ids present, amounts imputed, reasons filled."""
-    df = with_money(conform_feed(raw))
-    df = drop_null_ids(df)
-    df = impute_claim_amount(df)
+    df = impute_claim_amount(drop_null_ids(typed_feed(raw)))
     return fill_denial_reason(df, cfg)
 
 
 def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    """The clean claims table (one row per surviving fingerprint) from the raw feed."""
-    df = prepare(raw, cfg).drop("amount_imputed")
-    df = drop_invalid_date_sequence(drop_future_submissions(df, cfg))
-    df = add_features(validate_icd10(df, cfg), cfg)
-    return dedup_keep_last(df).select(CLEAN_COLUMNS)
+    """The clean claims table (one row per surviving fingerprint) from the raw feed.
+
+    Steps 1-2 need the medians over every row with ids; steps 3-7 are then
+    one projection and one filter over the imputed rows, and step 8 is the
+    only shuffle of claim rows.
+    """
+    imputed = impute_claim_amount(drop_null_ids(typed_feed(raw)))
+    kept = imputed.where(~is_future_submission(cfg) & ~is_invalid_sequence())
+    valid = fx.icd10_valid(cfg)
+    base = {
+        "denial_reason": F.coalesce("denial_reason", F.lit(cfg.missing_reason)),
+        "icd10_code": F.when(valid, F.col("icd10_code")).otherwise(F.lit(cfg.icd10_placeholder)),
+    }
+    features = feature_columns(cfg)
+    row = kept.select(
+        *[base.get(c, F.col(c)).alias(c) for c in RAW_COLUMNS],
+        F.when(valid, F.lit(0)).otherwise(F.lit(1)).alias("icd10_flag"),
+        *[e.alias(n) for n, e in features.items()],
+        fx.dedup_hash(F.col("claim_amount")).alias("dedup_hash"),
+    )
+    return dedup_keep_last(row).select(CLEAN_COLUMNS)
 
 
 def feed_counts(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
@@ -211,7 +262,7 @@ def feed_counts(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     are counted with conditional counts; only the number of surviving
     fingerprints needs the cleaned rows.
     """
-    typed = with_money(conform_feed(raw))
+    typed = typed_feed(raw)
     ids = F.col("claim_id").isNotNull() & F.col("patient_id").isNotNull()
     future = is_future_submission(cfg)
     seq = is_invalid_sequence()

@@ -11,6 +11,8 @@ specialty may carry a third of the feed. So amounts take a two-level route:
    holding the two middle ranks with a window over that small table;
 3. rank the distinct values inside only those buckets (at most ``width`` each).
 
+The histogram is one shuffle whose output is reused by both levels.
+
 Every window runs over aggregated rows whose count is bounded by the value
 range, never over claim rows.
 """
@@ -37,12 +39,13 @@ def median_from_histogram(hist: DataFrame, keys: list[str], width: int = COARSE_
 
     Returns keys and ``median_x2``: the sum of the two middle values (twice
     the median), so callers can round the half without floating point. Keys
-    must be non-null.
+    may be null; a null key is a group of its own. ``hist`` feeds both
+    levels, so Spark computes its shuffle once and reuses it.
     """
-    part = keys if keys else []
     b = F.floor(F.col("v") / F.lit(width)).cast("long")
-    coarse = hist.groupBy(*part, b.alias("b")).agg(F.sum("cnt").alias("bcnt"))
-    w_all = Window.partitionBy(*part) if part else Window.partitionBy()
+    bucketed = hist.withColumn("b", b)
+    coarse = bucketed.groupBy(*keys, "b").agg(F.sum("cnt").alias("bcnt"))
+    w_all = Window.partitionBy(*keys)
     w_before = w_all.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     coarse = (
         coarse.withColumn("before", F.coalesce(F.sum("bcnt").over(w_before), F.lit(0)))
@@ -54,17 +57,21 @@ def median_from_histogram(hist: DataFrame, keys: list[str], width: int = COARSE_
     def holds(rank: str):
         return (F.col("before") <= F.col(rank)) & (F.col(rank) < F.col("before") + F.col("bcnt"))
 
-    targets = coarse.where(holds("lo") | holds("hi")).select(*part, "b", "before", "lo", "hi")
-    fine = hist.withColumn("b", b).join(targets, on=[*part, "b"], how="inner")
-    w_fine = Window.partitionBy(*part, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    targets = coarse.where(holds("lo") | holds("hi")).select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys], F.col("b").alias("_t_b"), "before", "lo", "hi"
+    )
+    cond = F.col("b") == F.col("_t_b")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+    fine = bucketed.join(targets, cond, "inner").drop(*[f"_t_{k}" for k in keys], "_t_b")
+    w_fine = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     fine = fine.withColumn("start", F.col("before") + F.coalesce(F.sum("cnt").over(w_fine), F.lit(0)))
 
     def at(rank: str):
         inside = (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("start") + F.col("cnt"))
         return F.max(F.when(inside, F.col("v")))
 
-    out = fine.groupBy(*part).agg((at("lo") + at("hi")).alias("median_x2"))
-    return out
+    return fine.groupBy(*keys).agg((at("lo") + at("hi")).alias("median_x2"))
 
 
 def half_of(x2: str = "median_x2"):

@@ -15,6 +15,7 @@ from claimflow.config import DEFAULT, ClaimsConfig
 from claimflow.operators import analytics, approx, cleaning, dashboard, quality, reports
 from claimflow.schemas import TABLE_SCHEMAS, conform
 from claimflow.session import table_path
+from claimflow.sources.claims import read_feed_parquet
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def raw_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "claim_records")
+    return read_feed_parquet(spark, table_path(folder, "claim_records"))
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -28,8 +28,24 @@ CSV_OPTIONS = {
 CSV_WRITE_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k not in ("nullValue", "mode")}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than there are cores.
+
+    A small feed stored as one Parquet row group is read by a single task, and
+    every row-level step before the first shuffle would run on one core. The
+    round-robin exchange added here is also the one point from which the
+    cleaning chain's branches (medians, present and missing amounts) read, so
+    the file is scanned once. A large input already has many splits and is
+    left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.parquet(path), RAW_CLAIMS, "claim_records")
+    return spread(conform(spark.read.parquet(path), RAW_CLAIMS, "claim_records"))
 
 
 def extract_dataframe(df: DataFrame) -> DataFrame:

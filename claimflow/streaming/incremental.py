@@ -98,11 +98,12 @@ def _histogram(df: DataFrame) -> DataFrame:
 
 def medians_from_histogram(hist: DataFrame) -> DataFrame:
     """Exact median cents per specialty, plus the overall median under a null specialty."""
-    per = median_from_histogram(hist.where(F.col("provider_specialty").isNotNull()), ["provider_specialty"])
-    overall = median_from_histogram(
-        hist.groupBy("v").agg(F.sum("cnt").alias("cnt")).withColumn("g", F.lit(0)), ["g"]
-    ).select(F.lit(None).cast("string").alias("provider_specialty"), "median_x2")
-    return per.unionByName(overall).select("provider_specialty", half_of().alias("median_cents"))
+    per = hist.where(F.col("provider_specialty").isNotNull()).select(
+        F.lit(0).alias("is_all"), F.col("provider_specialty").alias("spec"), "v", "cnt")
+    overall = hist.groupBy("v").agg(F.sum("cnt").alias("cnt")).select(
+        F.lit(1).alias("is_all"), F.lit(None).cast("string").alias("spec"), "v", "cnt")
+    medians = median_from_histogram(per.unionByName(overall), ["is_all", "spec"])
+    return medians.select(F.col("spec").alias("provider_specialty"), half_of().alias("median_cents"))
 
 
 def clean_with_medians(rows: DataFrame, medians: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
