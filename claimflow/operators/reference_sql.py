@@ -621,6 +621,33 @@ SELECT count(*) AS total_claims, count(DISTINCT patient_id) AS unique_patients,
 FROM clean_claims
 """)
 
+PROVIDER_DIMENSION = over_clean_claims("""
+SELECT provider_id, a.provider_name AS provider_name, a.specialty AS specialty, NULL::VARCHAR AS npi_number,
+       a.state AS state, NULL::TIMESTAMP AS created_at
+FROM (SELECT provider_id, arg_max(struct_pack(provider_name := provider_name, specialty := provider_specialty,
+                                              state := provider_state), src_seq) AS a
+      FROM clean_claims WHERE provider_id IS NOT NULL GROUP BY provider_id)
+""")
+
+PAYER_DIMENSION = over_clean_claims("""
+SELECT payer_id, a.payer_name AS payer_name, a.payer_type AS payer_type, NULL::VARCHAR AS contact_email,
+       NULL::TIMESTAMP AS created_at
+FROM (SELECT payer_id, arg_max(struct_pack(payer_name := payer_name, payer_type := payer_type), src_seq) AS a
+      FROM clean_claims WHERE payer_id IS NOT NULL GROUP BY payer_id)
+""")
+
+PATIENT_DIMENSION = over_clean_claims("""
+SELECT DISTINCT patient_id, NULL::DATE AS date_of_birth, NULL::VARCHAR AS gender, NULL::VARCHAR AS state,
+       NULL::VARCHAR AS insurance_type, NULL::TIMESTAMP AS created_at
+FROM clean_claims WHERE patient_id IS NOT NULL
+""")
+
+DIAGNOSIS_DIMENSION = over_clean_claims("""
+SELECT icd10_code AS code_id, icd10_code, a.description AS description, a.category AS category
+FROM (SELECT icd10_code, arg_max(struct_pack(description := diagnosis, category := diagnosis_category), src_seq) AS a
+      FROM clean_claims WHERE icd10_flag = 0 AND icd10_code IS NOT NULL GROUP BY icd10_code)
+""")
+
 BY_QUERY = {
     "drop_null_ids": DROP_NULL_IDS,
     "impute_claim_amount": IMPUTE_CLAIM_AMOUNT,
@@ -673,6 +700,10 @@ BY_QUERY = {
     "not_null_audit": NOT_NULL_AUDIT,
     "column_length_audit": COLUMN_LENGTH_AUDIT,
     "validation_report": VALIDATION_REPORT,
+    "provider_dimension": PROVIDER_DIMENSION,
+    "payer_dimension": PAYER_DIMENSION,
+    "patient_dimension": PATIENT_DIMENSION,
+    "diagnosis_dimension": DIAGNOSIS_DIMENSION,
 }
 
 # Columns left out of comparisons.

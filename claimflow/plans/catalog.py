@@ -277,3 +277,27 @@ def approx_unique_counts(spark, folder):
 
 def approx_impute_claim_amount(spark, folder):
     return approx.approx_impute_claim_amount(cleaning.drop_null_ids(raw_claims(spark, folder)))
+
+
+# Star-schema dimensions derived from the clean claims.
+
+def _star(spark, folder):
+    from claimflow.plans.jobs import build_star
+
+    return build_star(clean_claims_of(spark, folder))
+
+
+def provider_dimension(spark, folder):
+    return _star(spark, folder)["providers"]
+
+
+def payer_dimension(spark, folder):
+    return _star(spark, folder)["payers"]
+
+
+def patient_dimension(spark, folder):
+    return _star(spark, folder)["patients"]
+
+
+def diagnosis_dimension(spark, folder):
+    return _star(spark, folder)["diagnosis_codes"]

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.schemas import AUDIT_LOG, CLEAN_CLAIMS, ERROR_FLAGS
+from claimflow.schemas import AUDIT_LOG, CLEAN_CLAIMS, ERROR_FLAGS, conform
 from claimflow.sources.claims import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 CLEAN_COLUMNS = [f.name for f in CLEAN_CLAIMS.fields]
@@ -109,3 +109,22 @@ def write_master_csv(clean: DataFrame, path: str) -> int:
     return write_counted(
         master_frame(clean), lambda d: d.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     )
+
+
+def write_clean_table_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
+                           batch_size: int = 5000) -> int:
+    """Replace a database table with the clean claims (``overwrite`` keeps the table definition).
+
+    A thin pass-through to Spark's JDBC writer for deployments whose BI tool
+    reads from a database; rows are written by every task in parallel batches.
+    """
+    def write(d: DataFrame) -> None:
+        (d.select(CLEAN_COLUMNS).write.mode("overwrite").option("truncate", "true")
+         .option("batchsize", str(batch_size)).jdbc(url, table, properties=properties))
+
+    return write_counted(df, write)
+
+
+def read_clean_table_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """The clean claims from a database table, typed to the declared schema."""
+    return conform(spark.read.jdbc(url, table, properties=properties), CLEAN_CLAIMS, table)

@@ -7,8 +7,10 @@ so a micro-batch replayed after a restart (``foreachBatch`` is at-least-once)
 changes nothing, and the stream's checkpoint makes a restart resume where it
 stopped. No record is ever dropped for arriving late: there is no watermark,
 because the table itself - not the streaming state store - holds what has been
-seen, and it is partitioned into hash buckets so a micro-batch rewrites only
-the buckets its fingerprints fall into.
+seen. The fingerprint includes the service date, so every record of one
+fingerprint lives in the same service-month partition; a micro-batch rewrites
+only the months it touches (recent months, plus the few months of late
+records), not the whole table.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from claimflow.operators.cleaning import conform_feed, with_dedup_hash
 from claimflow.schemas import RAW_CLAIMS
 from claimflow.session import ensure_checkpoint_dir
 
-BUCKETS = 64
 KEPT_COLUMNS = [f.name for f in RAW_CLAIMS.fields] + ["dedup_hash"]
+PARTITION = "service_month"
 
 
 def latest_per_hash(df: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ def latest_per_hash(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("dedup_hash"), F.lit(BUCKETS)).cast("int")
+def _service_month() -> F.Column:
+    return F.date_format("service_date", "yyyy-MM")
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -47,24 +49,29 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str,
                  columns: list[str] | None = None) -> None:
     """Upsert ``updates`` into ``table`` by fingerprint: the greater ``src_seq`` wins.
 
-    Only the hash buckets present in ``updates`` are read and rewritten, with
-    dynamic partition overwrite. The merged buckets are checkpointed first so
-    the overwrite never reads the files it replaces. The touched bucket ids
-    (at most ``BUCKETS`` values) are the only thing brought to the driver.
+    Only the service-month partitions present in ``updates`` are read and
+    rewritten, with dynamic partition overwrite. The merged partitions are
+    checkpointed first so the overwrite never reads the files it replaces.
+    The touched months (bounded by the calendar) are the only thing brought
+    to the driver.
     """
     columns = columns or KEPT_COLUMNS
-    updates = latest_per_hash(updates.select(columns)).withColumn("bucket", _bucket())
+    updates = latest_per_hash(updates.select(columns)).withColumn(PARTITION, _service_month())
     stored = read_if_present(spark, table)
     if stored is not None:
-        touched = [r[0] for r in updates.select("bucket").distinct().collect()]
-        old = stored.where(F.col("bucket").isin(touched)).select(updates.columns)
+        months = [r[0] for r in updates.select(PARTITION).distinct().collect()]
+        known = [m for m in months if m is not None]
+        touched = F.col(PARTITION).isin(known) if known else F.lit(False)
+        if len(known) < len(months):
+            touched = touched | F.col(PARTITION).isNull()
+        old = stored.where(touched).select(updates.columns)
         merged = latest_per_hash(old.unionByName(updates))
     else:
         merged = updates
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+     .partitionBy(PARTITION).parquet(table))
 
 
 def read_kept(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
