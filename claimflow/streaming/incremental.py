@@ -145,7 +145,7 @@ def process_batch(spark: SparkSession, store: Store, raw: DataFrame, batch: dt.d
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store.histograms))
     snapshot = spark.read.parquet(store.histograms).where(F.col("batch") == F.lit(batch)).drop("batch")
     cleaned = clean_with_medians(rows, medians_from_histogram(snapshot), cfg)
-    n = sinks.write_counted(cleaned, lambda d: merge_latest(spark, d, store.table, CLEAN_COLUMNS))
+    n = merge_latest(spark, cleaned, store.table, CLEAN_COLUMNS)
     now = dt.datetime.now().replace(microsecond=0)
     run_id = new_run_id()
     sinks.append_audit_row(spark, store.audit, run_id, "MERGE", "claims_clean", n, "SUCCESS",

@@ -16,7 +16,7 @@ records), not the whole table.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.operators.cleaning import conform_feed, with_dedup_hash
@@ -46,18 +46,23 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, table: str,
-                 columns: list[str] | None = None) -> None:
+                 columns: list[str] | None = None) -> int:
     """Upsert ``updates`` into ``table`` by fingerprint: the greater ``src_seq`` wins.
 
     Only the service-month partitions present in ``updates`` are read and
     rewritten, with dynamic partition overwrite. The merged partitions are
     checkpointed first so the overwrite never reads the files it replaces.
     The touched months (bounded by the calendar) are the only thing brought
-    to the driver.
+    to the driver. Returns the number of fingerprints in ``updates``.
     """
     columns = columns or KEPT_COLUMNS
-    updates = latest_per_hash(updates.select(columns)).withColumn(PARTITION, _service_month())
     stored = read_if_present(spark, table)
+    seen = Observation()
+    updates = (
+        latest_per_hash(updates.select(columns))
+        .observe(seen, F.count(F.lit(1)).alias("rows"))
+        .withColumn(PARTITION, _service_month())
+    )
     if stored is not None:
         months = [r[0] for r in updates.select(PARTITION).distinct().collect()]
         known = [m for m in months if m is not None]
@@ -72,6 +77,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str,
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(table))
+    return int(seen.get["rows"])
 
 
 def read_kept(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
