@@ -648,6 +648,35 @@ FROM (SELECT icd10_code, arg_max(struct_pack(description := diagnosis, category
       FROM clean_claims WHERE icd10_flag = 0 AND icd10_code IS NOT NULL GROUP BY icd10_code)
 """)
 
+VALIDATION_SUMMARY = f"""
+WITH r AS ({VALIDATION_REPORT})
+SELECT CAST(count(*) AS INTEGER) AS total_rules,
+       CAST(count(*) FILTER (WHERE status = 'PASS') AS INTEGER) AS pass_count,
+       CAST(count(*) FILTER (WHERE status = 'FAIL') AS INTEGER) AS fail_count,
+       CASE WHEN count(*) FILTER (WHERE status = 'FAIL') = 0 THEN 'PASS' ELSE 'FAIL' END AS overall_status,
+       coalesce(list(rule ORDER BY rule_order) FILTER (WHERE status = 'PASS'), []) AS passed,
+       coalesce(list(rule ORDER BY rule_order) FILTER (WHERE status = 'FAIL'), []) AS failed
+FROM r
+"""
+
+CLEAN_TABLE_LOAD = over_clean_claims("SELECT 'claims_clean' AS table_name, count(*) AS record_count FROM clean_claims")
+
+STAR_SCHEMA_BUILD = over_clean_claims("""
+SELECT claim_id, patient_id, provider_id, payer_id, icd10_code, service_date, submission_date, decision_date,
+       claim_amount, approved_amount, status, denial_reason, claim_type, processing_days
+FROM clean_claims
+""")
+
+MASTER_CLAIMS_EXPORT = over_clean_claims("""
+SELECT claim_id, patient_id, provider_id, provider_name, provider_specialty, provider_state, payer_id, payer_name,
+       payer_type, icd10_code, diagnosis, diagnosis_category, claim_type, status, denial_reason,
+       strftime(service_date, '%Y-%m-%d') AS service_date, strftime(submission_date, '%Y-%m-%d') AS submission_date,
+       strftime(decision_date, '%Y-%m-%d') AS decision_date, year_month, claim_amount, approved_amount, payment_gap,
+       payment_gap_pct, processing_days, submission_lag_days, sla_threshold, sla_breach, claim_risk_tier,
+       pending_age_bucket
+FROM clean_claims
+""")
+
 BY_QUERY = {
     "drop_null_ids": DROP_NULL_IDS,
     "impute_claim_amount": IMPUTE_CLAIM_AMOUNT,
@@ -704,6 +733,29 @@ BY_QUERY = {
     "payer_dimension": PAYER_DIMENSION,
     "patient_dimension": PATIENT_DIMENSION,
     "diagnosis_dimension": DIAGNOSIS_DIMENSION,
+    "validation_summary": VALIDATION_SUMMARY,
+}
+
+# Jobs whose returned rows are fixed by their input; they write tables, so the
+# query functions live in the job module rather than the report catalog.
+_REPORT_FILES = (
+    ("provider_performance", PROVIDER_PERFORMANCE), ("payer_performance", PAYER_PERFORMANCE),
+    ("diagnosis_performance", DIAGNOSIS_PERFORMANCE), ("denial_analysis", DENIAL_ANALYSIS),
+    ("errors_by_provider", ERRORS_BY_PROVIDER), ("denial_trend", DENIAL_TREND), ("tat_matrix", TAT_MATRIX),
+    ("monthly_tat", MONTHLY_TAT), ("sla_compliance", SLA_COMPLIANCE), ("financial_leakage", UNDERPAID_BY_PAYER),
+    ("pending_risk", PENDING_RISK),
+)
+REPORT_CSV_EXPORT = "\nUNION ALL\n".join(
+    f"SELECT 'pbi_{stem}.csv' AS file_name, (SELECT count(*) FROM ({sql})) AS row_count" for stem, sql in _REPORT_FILES
+)
+
+JOB_QUERIES = {
+    "etl_run": CLEAN_CLAIMS,
+    "clean_table_load": CLEAN_TABLE_LOAD,
+    "star_schema_build": STAR_SCHEMA_BUILD,
+    "master_claims_export": MASTER_CLAIMS_EXPORT,
+    "claims_analysis_run": HEADLINE_KPIS,
+    "report_csv_export": REPORT_CSV_EXPORT,
 }
 
 # Columns left out of comparisons.

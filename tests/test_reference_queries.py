@@ -10,7 +10,7 @@ import pytest
 
 import compare
 from claimflow.operators import reference_sql
-from claimflow.plans import catalog
+from claimflow.plans import catalog, jobs
 
 FOLDERS = ("odd", "sf0.001")
 
@@ -32,3 +32,14 @@ def test_query_matches_reference_sql(spark, folder, name):
     want = compare.rows_of_duck(con, reference_sql.BY_QUERY[name], cols)
     only_spark, only_duck = compare.diff(got, want)
     assert not only_spark and not only_duck, (only_spark, only_duck)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.JOB_QUERIES))
+def test_job_matches_reference_sql(spark, folder, name):
+    path, con = folder
+    df = getattr(jobs, name)(spark, path)
+    cols = df.columns
+    got = compare.rows_of_spark(df, cols)
+    want = compare.rows_of_duck(con, reference_sql.JOB_QUERIES[name], cols)
+    only_spark, only_duck = compare.diff(got, want)
+    assert not only_spark and not only_duck, (only_spark, only_duck)
