@@ -135,7 +135,8 @@ def provider_ranking(clean: DataFrame, providers: DataFrame) -> DataFrame:
     base = base.checkpoint()
     by_tat = positions(base, [order_key("avg_tat_days"), F.col("provider_id").asc()])
     by_tat = ntile_from_positions(rank_from_positions(by_tat, "avg_tat_days", "tat_rank_best"), 4, "tat_quartile")
-    tiled = rank_by(by_tat.drop("_pos", "_n"), "_denial_rate", "provider_id", "denial_rank_best")
+    by_tat = by_tat.drop("_pos", "_n").checkpoint()
+    tiled = rank_by(by_tat, "_denial_rate", "provider_id", "denial_rank_best")
     return tiled.select(
         "provider_id", "provider_name", "specialty", "state", "total_claims", "avg_tat_days",
         "avg_claim_amount", "denial_rate_pct", "tat_rank_best", "denial_rank_best", "tat_quartile",
@@ -245,7 +246,7 @@ def payer_scorecard(clean: DataFrame, payers: DataFrame) -> DataFrame:
     )
     ensure_checkpoint_dir(base.sparkSession)
     base = base.checkpoint()
-    ranked = rank_by(base, "avg_tat_days", "payer_id", "_tat_rank")
+    ranked = rank_by(base, "avg_tat_days", "payer_id", "_tat_rank").checkpoint()
     ranked = rank_by(ranked, "_approval_rate", "payer_id", "_appr_rank", descending=True)
     score = ratio(F.col("_tat_rank") + F.col("_appr_rank"), F.lit(2), 1)
     return ranked.select(

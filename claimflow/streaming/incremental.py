@@ -38,7 +38,7 @@ from claimflow.operators.median import COARSE_WIDTH, half_of, median_from_histog
 from claimflow.session import new_run_id, work_path
 from claimflow.sources import sinks
 from claimflow.sources.claims import read_feed_parquet
-from claimflow.streaming.stream_dedup import merge_latest, read_if_present, read_kept
+from claimflow.streaming.stream_dedup import ensure_table, merge_latest, read_kept
 
 CLEAN_COLUMNS = cleaning.CLEAN_COLUMNS
 
@@ -77,9 +77,14 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+HISTOGRAM_SCHEMA = T.StructType([
+    T.StructField("provider_specialty", T.StringType()), T.StructField("v", T.LongType()),
+    T.StructField("cnt", T.LongType()), T.StructField("batch", T.DateType()),
+])
+
+
 def processed_batches(spark: SparkSession, store: Store) -> DataFrame:
-    log = read_if_present(spark, store.log)
-    return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)
+    return ensure_table(spark, store.log, LOG_SCHEMA)
 
 
 def _amount_cents(df: DataFrame) -> F.Column:
@@ -133,17 +138,17 @@ def process_batch(spark: SparkSession, store: Store, raw: DataFrame, batch: dt.d
         return False
     rows = _typed(raw).where(batch_day() == F.lit(batch))
     # Cumulative histogram through this batch: previous snapshot plus this day.
-    snapshots = read_if_present(spark, store.histograms)
+    snapshots = ensure_table(spark, store.histograms, HISTOGRAM_SCHEMA, "batch")
     hist = _histogram(rows)
-    if snapshots is not None:
-        prev = snapshots.where(F.col("batch") < F.lit(batch))
-        last = prev.agg(F.max("batch")).first()[0]
-        if last is not None:
-            hist = prev.where(F.col("batch") == F.lit(last)).select("provider_specialty", "v", "cnt").unionByName(hist)
+    prev = snapshots.where(F.col("batch") < F.lit(batch))
+    last = prev.agg(F.max("batch")).first()[0]
+    if last is not None:
+        hist = prev.where(F.col("batch") == F.lit(last)).select("provider_specialty", "v", "cnt").unionByName(hist)
     cumulative = hist.groupBy("provider_specialty", "v").agg(F.sum("cnt").alias("cnt"))
     (cumulative.withColumn("batch", F.lit(batch)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store.histograms))
-    snapshot = spark.read.parquet(store.histograms).where(F.col("batch") == F.lit(batch)).drop("batch")
+    snapshot = (spark.read.schema(HISTOGRAM_SCHEMA).parquet(store.histograms)
+                .where(F.col("batch") == F.lit(batch)).drop("batch"))
     cleaned = clean_with_medians(rows, medians_from_histogram(snapshot), cfg)
     n = merge_latest(spark, cleaned, store.table, CLEAN_COLUMNS)
     now = dt.datetime.now().replace(microsecond=0)

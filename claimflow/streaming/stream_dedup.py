@@ -15,9 +15,9 @@ records), not the whole table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimflow.operators.cleaning import conform_feed, with_dedup_hash
 from claimflow.schemas import RAW_CLAIMS
@@ -37,12 +37,17 @@ def _service_month() -> F.Column:
     return F.date_format("service_date", "yyyy-MM")
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None) -> DataFrame:
+    """The Parquet table at ``path`` read with ``schema``; created empty when it does not exist yet.
+
+    The empty write uses mode ``ignore``, which leaves an existing table
+    untouched, so no existence check (and no failing read) is needed.
+    """
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, table: str,
@@ -56,23 +61,20 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str,
     to the driver. Returns the number of fingerprints in ``updates``.
     """
     columns = columns or KEPT_COLUMNS
-    stored = read_if_present(spark, table)
     seen = Observation()
     updates = (
         latest_per_hash(updates.select(columns))
         .observe(seen, F.count(F.lit(1)).alias("rows"))
         .withColumn(PARTITION, _service_month())
     )
-    if stored is not None:
-        months = [r[0] for r in updates.select(PARTITION).distinct().collect()]
-        known = [m for m in months if m is not None]
-        touched = F.col(PARTITION).isin(known) if known else F.lit(False)
-        if len(known) < len(months):
-            touched = touched | F.col(PARTITION).isNull()
-        old = stored.where(touched).select(updates.columns)
-        merged = latest_per_hash(old.unionByName(updates))
-    else:
-        merged = updates
+    stored = ensure_table(spark, table, updates.schema, PARTITION)
+    months = [r[0] for r in updates.select(PARTITION).distinct().collect()]
+    known = [m for m in months if m is not None]
+    touched = F.col(PARTITION).isin(known) if known else F.lit(False)
+    if len(known) < len(months):
+        touched = touched | F.col(PARTITION).isNull()
+    old = stored.where(touched).select(updates.columns)
+    merged = latest_per_hash(old.unionByName(updates))
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
