@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from claimflow.config import DEFAULT, ClaimsConfig
 from claimflow.operators import cleaning
 from claimflow.operators.median import COARSE_WIDTH, half_of, median_from_histogram
-from claimflow.session import new_run_id, work_path
+from claimflow.session import ensure_checkpoint_dir, new_run_id, work_path
 from claimflow.sources import sinks
 from claimflow.sources.claims import read_feed_parquet
 from claimflow.streaming.stream_dedup import ensure_table, merge_latest, read_kept
@@ -233,7 +233,10 @@ def cumulative_medians(rows: DataFrame, width: int = COARSE_WIDTH) -> DataFrame:
         queries.select("is_all", "spec", "day", F.lit(None).cast("long").alias("b"),
                        F.lit(None).cast("long").alias("cnt"), F.lit(1).alias("kind"))
     )
-    targets = coarse_in.groupBy("is_all", "spec").applyInPandas(_coarse_targets, _TARGETS)
+    # The targets (at most two per group and day) feed two branches; the
+    # checkpoint keeps the grouped scan from running twice.
+    ensure_checkpoint_dir(rows.sparkSession)
+    targets = coarse_in.groupBy("is_all", "spec").applyInPandas(_coarse_targets, _TARGETS).checkpoint()
     wanted = targets.select(
         F.col("is_all").alias("w_all"), F.col("spec").alias("w_spec"), F.col("b").alias("w_b")
     ).distinct()
@@ -257,7 +260,7 @@ def cumulative_medians(rows: DataFrame, width: int = COARSE_WIDTH) -> DataFrame:
 def rebuild(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     """The table after processing every batch in order, computed in one distributed pass."""
     rows = _typed(raw)
-    medians = cumulative_medians(rows)
+    medians = cumulative_medians(rows).checkpoint()
     day = F.datediff(batch_day(), F.lit(dt.date(1970, 1, 1)))
     miss = cleaning._missing(F.col("claim_amount"), rows.schema["claim_amount"].dataType)
     present = rows.where(~miss)
