@@ -49,7 +49,8 @@ def drop_null_ids(df: DataFrame) -> DataFrame:
     return df.where(F.col("claim_id").isNotNull() & F.col("patient_id").isNotNull())
 
 
-def _missing(c: Column, dtype: T.DataType) -> Column:
+def is_missing(c: Column, dtype: T.DataType) -> Column:
+    """True for a null amount, and for NaN when the amount is floating point."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
@@ -97,7 +98,7 @@ def impute_claim_amount(df: DataFrame, medians: DataFrame | None = None) -> Data
     medians = specialty_medians(df) if medians is None else medians
     ensure_checkpoint_dir(df.sparkSession)
     medians = medians.withColumnRenamed("provider_specialty", "_spec").checkpoint()
-    miss = _missing(F.col("claim_amount"), dtype)
+    miss = is_missing(F.col("claim_amount"), dtype)
     if isinstance(dtype, T.DecimalType):
         filled = (F.col("median_cents").cast(T.DecimalType(38, 0)) / 100).cast(dtype)
     else:

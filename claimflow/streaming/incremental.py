@@ -216,7 +216,7 @@ def cumulative_medians(rows: DataFrame, width: int = COARSE_WIDTH) -> DataFrame:
     day = F.datediff(batch_day(), F.lit(dt.date(1970, 1, 1)))
     base = rows.select(
         "provider_specialty", day.alias("day"), _amount_cents(rows).alias("v"),
-        cleaning._missing(F.col("claim_amount"), rows.schema["claim_amount"].dataType).alias("miss"),
+        cleaning.is_missing(F.col("claim_amount"), rows.schema["claim_amount"].dataType).alias("miss"),
     )
     present = base.where(~F.col("miss") & F.col("v").isNotNull())
     per_spec = present.where(F.col("provider_specialty").isNotNull()).select(
@@ -262,7 +262,7 @@ def rebuild(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     rows = _typed(raw)
     medians = cumulative_medians(rows).checkpoint()
     day = F.datediff(batch_day(), F.lit(dt.date(1970, 1, 1)))
-    miss = cleaning._missing(F.col("claim_amount"), rows.schema["claim_amount"].dataType)
+    miss = cleaning.is_missing(F.col("claim_amount"), rows.schema["claim_amount"].dataType)
     present = rows.where(~miss)
     absent = rows.where(miss).withColumns({
         "_is_all": F.when(F.col("provider_specialty").isNull(), 1).otherwise(0), "_day": day,
