@@ -233,7 +233,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def cut_spans(text: str, spans: list[int]) -> str:
     """The text without the given words and what stands between them; one blank closes each gap."""
     content = text.encode()
-    places = [m.span() for m in _WORD.finditer(content)]
+    places = [m.span() for m in _WORD.finditer(content.lower())]
     parts, at = [], 0
     for first, end in zip(spans[::2], spans[1::2]):
         parts.append(content[at : places[first][0]].rstrip(b" "))

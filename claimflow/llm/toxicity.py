@@ -25,7 +25,7 @@ from claimflow.llm.texts import Texts, map_texts, read_table, steps
 GAP, MAX_SPAN = 0.7, 5
 PATTERNS = [(a, span - a) for span in range(2, MAX_SPAN + 1) for a in range(1, span)]
 #: Labelled texts of each class that training uses at most.
-SAMPLE_ROWS = 2500
+SAMPLE_ROWS = 1500
 LANDMARKS = 256
 ROUNDS = 6
 BREAK = 255
@@ -198,6 +198,9 @@ def train(sample: pa.Table, seed: int = 7) -> ToxicityModel:
     project = vectors[:, kept] / np.sqrt(values[kept])
 
     def features(ids: np.ndarray) -> np.ndarray:
+        return np.concatenate([some_features(ids[k : k + 1000]) for k in range(0, len(ids), 1000)])
+
+    def some_features(ids: np.ndarray) -> np.ndarray:
         part = _flat([distinct[k] for k in ids])
         total = np.zeros((len(ids), len(chosen)), np.float32)
         holders = np.repeat(np.arange(len(ids)), part.lengths)
@@ -254,9 +257,13 @@ def held_out() -> F.Column:
 
 
 def fit_documents(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Trains on the labelled documents that aren't held out."""
-    known = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")).where("label is not null")
-    return fit(documents.select("doc_id", "text").join(known.dropDuplicates(["doc_id"]), "doc_id"))
+    """Trains on the labelled documents that aren't held out.
+
+    The sample is drawn from the labels, by hash, so only its ids (``SAMPLE_ROWS`` of each class) meet the documents.
+    """
+    known = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")).dropDuplicates(["doc_id"])
+    each = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS) for k in (0, 1)]
+    return fit(documents.select("doc_id", "text").join(F.broadcast(each[0].unionByName(each[1])), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
