@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from claimflow.llm.automaton import SuffixAutomaton
 from claimflow.llm.texts import Texts, map_texts, read_table
 
 WINDOW = 10
@@ -33,19 +34,16 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-class Automaton:
-    """Generalised suffix automaton over the words of items, with the windows that count as hits."""
+class Automaton(SuffixAutomaton):
+    """Suffix automaton over the words of items, with the windows that count as hits."""
 
     def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW) -> None:
+        super().__init__()
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
         coded = [(name, [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]) for name, words in items if words]
         for _, word_ids in coded:
-            last = 0
-            for word in word_ids:
-                last = self._extend(last, word)
+            self.add(word_ids)
         #: The shortest run that can be a hit.
         self.shortest = min((min(len(ids), window) for _, ids in coded), default=0)
         self.long: dict[int, set[str]] = {}
@@ -55,9 +53,9 @@ class Automaton:
             for place, word in enumerate(word_ids, 1):
                 state = self.next[state][word]
                 if place >= window:
-                    self.long.setdefault(self._suffix(state, window), set()).update([name] if name is not None else [])
+                    self.long.setdefault(self.suffix(state, window), set()).update([name] if name is not None else [])
             if len(word_ids) < window:
-                short.setdefault(self._suffix(state, len(word_ids)), set()).add((len(word_ids), name))
+                short.setdefault(self.suffix(state, len(word_ids)), set()).add((len(word_ids), name))
         #: For each state, the whole short items that end wherever its runs end.
         self.short: list[list[tuple[int, str | None]]] = [[] for _ in self.link]
         for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
@@ -65,42 +63,6 @@ class Automaton:
             own = short.get(state)
             self.short[state] = above + sorted(own, key=str) if own else above
 
-    def _extend(self, last: int, word: int) -> int:
-        known = self.next[last].get(word)
-        if known is not None and self.length[known] == self.length[last] + 1:
-            return known
-        if known is not None:
-            return self._split(last, word, known)
-        state = self._add({}, self.length[last] + 1, 0)
-        while last != -1 and word not in self.next[last]:
-            self.next[last][word] = state
-            last = self.link[last]
-        if last != -1:
-            target = self.next[last][word]
-            self.link[state] = target if self.length[target] == self.length[last] + 1 else self._split(last, word, target)
-        return state
-
-    def _split(self, last: int, word: int, target: int) -> int:
-        """Parts the runs of ``target`` that follow ``last`` from its longer ones."""
-        copy = self._add(dict(self.next[target]), self.length[last] + 1, self.link[target])
-        self.link[target] = copy
-        while last != -1 and self.next[last].get(word) == target:
-            self.next[last][word] = copy
-            last = self.link[last]
-        return copy
-
-    def _add(self, after: dict[int, int], length: int, link: int) -> int:
-        self.next.append(after)
-        self.length.append(length)
-        self.link.append(link)
-        return len(self.link) - 1
-
-    def _suffix(self, state: int, length: int) -> int:
-        """The state of the last ``length`` words of a run that ends in ``state``."""
-        while self.length[self.link[state]] >= length:
-            state = self.link[state]
-        return state
-
     def match(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Spans of hit words (end exclusive, apart from each other) and the names of items with a window there."""
         spans: list[tuple[int, int]] = []
@@ -114,15 +76,11 @@ class Automaton:
         for first, last in zip((edges[long_enough] + 1).tolist(), edges[long_enough + 1].tolist()):
             state = length = 0
             for place, word in enumerate(known[first:last].tolist(), first + 1):
-                while state and word not in self.next[state]:
-                    state = self.link[state]
-                    length = self.length[state]
-                state = self.next[state].get(word, 0)
-                length = length + 1 if state else 0
+                state, length = self.step(state, length, word)
                 hit = 0
                 if length >= self.window:
                     hit = self.window
-                    items |= self.long[self._suffix(state, hit)]
+                    items |= self.long[self.suffix(state, hit)]
                 for size, name in self.short[state]:
                     if size <= length:
                         hit = max(hit, size)

@@ -6,8 +6,9 @@ the smallest hash, so equal windows have equal anchors at equal places. Neighbou
 what must be shuffled to a few rows for each hundred symbols:
 
 1. All windows of an anchor together are its context. Of equal contexts, the first place is kept.
-2. Where one anchor has several contexts, these may still share some windows. Only their first places list their
-   windows one by one, and again the first place of each is kept.
+2. Where one anchor has several contexts, these may still share some windows. The first places of these contexts meet,
+   sorted by anchor, and the caller's method finds which of their windows are new. A task holds a bounded part of them;
+   so that windows met in several parts count once, the first place of each new window is kept.
 3. Each text learns which of its contexts and windows come first. All others are repeated.
 
 Both groupings only keep minima and are combined before each shuffle, so passages that very many texts share stay cheap.
@@ -15,16 +16,16 @@ Both groupings only keep minima and are combined before each shuffle, so passage
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from claimflow.llm.texts import Texts, gather, map_texts
+from claimflow.llm.texts import Texts, gather, map_texts, steps
 
 #: Bits for a place in one block of windows; longer texts take several blocks.
 PLACE_BITS = 23
@@ -118,6 +119,25 @@ class Contexts:
     last: np.ndarray
     gram: np.ndarray
     context: np.ndarray
+    anchor: np.ndarray
+
+
+@dataclass
+class Meeting:
+    """Contexts that share anchors, sorted by anchor, text id and place, as texts and as a row of symbols."""
+
+    texts: Texts
+    row: Row
+    gram: np.ndarray
+    ids: np.ndarray
+    anchor: np.ndarray
+    window: int
+
+
+#: Finds which places of a meeting's row begin a window that no earlier context has.
+Resolve = Callable[[Meeting], np.ndarray]
+#: Bytes of contexts that meet at once; only a longer list for one anchor is cut.
+MEETING_BYTES = 1 << 24
 
 
 def contexts_of(row: Row, window: int, gram: int) -> Contexts:
@@ -152,9 +172,9 @@ def contexts_of(row: Row, window: int, gram: int) -> Contexts:
         anchor = place[new]
         context = mixed(Hashes(symbols, OTHER_BASE).of(first, last + window) ^ ((anchor - first) * 1000003 + (last - first)).astype(np.uint64))
         text = np.searchsorted(row.bounds, first + begin, "right") - 1
-        found.append((text, first + begin, last + begin, grams[anchor], context))
+        found.append((text, first + begin, last + begin, grams[anchor], context, anchor - first))
     if not found:
-        return Contexts(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64)))
+        return Contexts(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.int64)))
     return Contexts(*map(np.concatenate, zip(*found)))
 
 
@@ -195,12 +215,48 @@ def _contains(lists: pa.Array, text: np.ndarray, marks: np.ndarray) -> tuple[np.
     return there, flag
 
 
+def _window_hashes(row: Row, place: np.ndarray, window: int) -> np.ndarray:
+    hashes = np.zeros(len(place), np.uint64)
+    low = 0
+    while low < len(place):
+        high = int(np.searchsorted(place, place[low] + BLOCK, "right"))
+        begin, end = place[low], place[high - 1] + window
+        hashes[low:high] = Hashes(row.symbols[begin:end], OTHER_BASE).of(place[low:high] - begin, place[low:high] - begin + window)
+        low = high
+    return hashes
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins sorted batches into parts of about ``MEETING_BYTES`` that end with an anchor, if its list isn't longer."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        for k in range(0, batch.num_rows, 10_000):
+            part = batch.slice(k, 10_000)
+            held.append(part)
+            size += part.nbytes
+            if size < MEETING_BYTES:
+                continue
+            table = pa.Table.from_batches(held).combine_chunks()
+            gram = table.column("_gram").to_numpy()
+            cut = int(np.searchsorted(gram, gram[-1]))
+            if not cut and size >= 4 * MEETING_BYTES:
+                cut = len(gram)
+            if cut:
+                yield table.slice(0, cut).combine_chunks().to_batches()[0]
+            held = table.slice(cut).combine_chunks().to_batches() if cut < len(gram) else []
+            size = sum(b.nbytes for b in held)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def find_repeats(
     df: DataFrame,
     row_of: Callable[[Texts], Row],
     window: int,
     gram: int,
     within: bool,
+    resolve: Resolve,
     id_column: str = "doc_id",
     text: str = "text",
     output: str = "repeated",
@@ -208,7 +264,7 @@ def find_repeats(
     """Adds the spans of each text that repeated windows cover: first symbol and end (exclusive) of each span in turn.
 
     A window is repeated if it also stands in a text with a smaller id or, if ``within``, earlier in the same text. Null
-    ids count as the smallest. Rows that share an id never make each other's windows repeated. Null texts and those
+    ids count as the smallest. ``resolve`` finds the new windows among contexts that share anchors. Rows that share an id never make each other's windows repeated. Null texts and those
     shorter than a window have no spans. ``df`` is read twice.
     """
     lowest = -(1 << 63)
@@ -236,13 +292,21 @@ def find_repeats(
     several = F.min("_context").over(one) != F.max("_context").over(one)
     known = listed(first.select("f", several.cast("long").alias("s")), F.col("s"), "_contexts")
 
-    def windows(texts: Texts) -> list[np.ndarray]:
+    def opened(texts: Texts) -> list[pa.Array]:
         row = row_of(texts)
         found, marks = seen(texts, row)
         there, flag = _contains(texts.rows.column("_contexts"), found.text, marks)
-        open_ = there & flag
-        text_of, place, hashes = each_window(row, found, open_)
-        return _earliest(hashes, _ids(texts)[text_of], place - row.bounds[text_of] if within else _even(hashes))
+        chosen = there & flag
+        first, end = (found.first[chosen], found.last[chosen] + window - 1)
+        if row_of is word_row:
+            starts, ends, _ = word_places(texts)
+            begin, close = starts[first], ends[end]
+        else:
+            begin, close = first, end + 1
+        content = texts.data.tobytes()
+        owner = found.text[chosen]
+        pieces = pa.array([content[a:b] for a, b in zip(begin.tolist(), close.tolist())], pa.binary())
+        return [found.gram[chosen].view(np.int64), _ids(texts)[owner], first - row.bounds[owner], found.anchor[chosen], pieces]
 
     def seen(texts: Texts, row: Row) -> tuple[Contexts, np.ndarray]:
         found = contexts_of(row, window, gram)
@@ -251,18 +315,26 @@ def find_repeats(
     def each_window(row: Row, found: Contexts, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first, count = found.first[chosen], (found.last - found.first + 1)[chosen]
         place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        hashes = np.zeros(len(place), np.uint64)
-        low = 0
-        while low < len(place):
-            high = int(np.searchsorted(place, place[low] + BLOCK, "right"))
-            begin, end = place[low], place[high - 1] + window
-            hashes[low:high] = Hashes(row.symbols[begin:end], OTHER_BASE).of(place[low:high] - begin, place[low:high] - begin + window)
-            low = high
+        hashes = _window_hashes(row, place, window)
         return np.repeat(found.text[chosen], count), place, hashes
 
     joined = keyed.join(known, "_id", "left")
-    listed_windows = gather(joined.select("_id", text, "_contexts"), text, long("_window", "_id", "_mark"), windows)
-    firsts = listed(listed_windows.groupBy("_window").agg(place), F.lit(0), "_windows")
+    schema = StructType([*long("_gram", "_id", "_first", "_anchor").fields, StructField("_piece", BinaryType())])
+    met = gather(joined.select("_id", text, "_contexts"), text, schema, opened).repartition("_gram").sortWithinPartitions("_gram", "_id", "_first")
+
+    def new_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _meetings(batches):
+            for texts in steps(batch, "_piece", 1 << 40):
+                gram_, ids, firsts_, anchor = (texts.rows.column(k).to_numpy() for k in range(4))
+                row = row_of(texts)
+                place = np.flatnonzero(resolve(Meeting(texts, row, gram_, ids, anchor, window)))
+                owner = np.searchsorted(row.bounds, place, "right") - 1
+                hashes = _window_hashes(row, place, window)
+                marks = firsts_[owner] + place - row.bounds[owner] if within else _even(hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in _earliest(hashes, ids[owner], marks)], names=["_window", "_id", "_mark"])
+
+    new = met.mapInArrow(new_windows, long("_window", "_id", "_mark"))
+    firsts = listed(new.groupBy("_window").agg(place), F.lit(0), "_windows")
 
     def spans(texts: Texts) -> list[pa.Array]:
         row = row_of(texts)
