@@ -188,8 +188,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cut_spans(text: str, spans: list[int]) -> str:
+def cut_spans(text: str | None, spans: list[int]) -> str | None:
     """The text without the given words and what stands between them; one blank closes each gap."""
+    if not len(spans):
+        return text
     content = text.encode()
     places = [m.span() for m in _WORD.finditer(content.lower())]
     parts, at = [], 0
@@ -205,5 +207,5 @@ def remove_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", max
     found = find_passages(df.withColumn(spare, F.struct(*df.columns)), benchmark, text)
     kept = found.where((F.size("hit_spans") == 0) | (hit_words() <= max_coverage * F.col("n_words")))
     cut = F.udf(cut_spans, "string", useArrow=True)
-    new = F.when(F.size("hit_spans") > 0, cut(F.col(f"{spare}.{text}"), "hit_spans")).otherwise(F.col(f"{spare}.{text}"))
+    new = cut(F.col(f"{spare}.{text}"), "hit_spans")
     return kept.select(*((new if c == text else F.col(f"{spare}.`{c}`")).alias(c) for c in df.columns))

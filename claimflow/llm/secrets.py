@@ -52,11 +52,13 @@ def train(samples: DataFrame) -> list[float]:
     pairs = samples.where("length(value) >= 2 and is_random is not null").select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {(row["is_random"], row["pair"]): row["n"] for row in pairs.groupBy("is_random", "pair").agg(F.count("*").alias("n")).collect()}
 
-    def chance(is_random: bool, first: int) -> list[float]:
-        row = [counts.get((is_random, first * SIZE + k), 0) + 0.5 for k in range(SIZE)]
-        return [n / sum(row) for n in row]
+    def chances(is_random: bool) -> list[list[float]]:
+        """Of each next character after each one; what a character rarely precedes leans on how common the next one is."""
+        table = [[counts.get((is_random, first * SIZE + k), 0) for k in range(SIZE)] for first in range(SIZE)]
+        common = [sum(column) + 0.5 for column in zip(*table)]
+        return [[(n + 5 * c / sum(common)) / (sum(row) + 5) for n, c in zip(row, common)] for row in table]
 
-    return [math.log(a / b) for first in range(SIZE) for a, b in zip(chance(True, first), chance(False, first))]
+    return [math.log(a / b) for row in zip(chances(True), chances(False)) for a, b in zip(*row)]
 
 
 def labelled_samples(documents: DataFrame, max_rows: int = SAMPLE_ROWS) -> DataFrame:

@@ -191,7 +191,8 @@ def links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def components(df: DataFrame, id_column: str = "doc_id", fingerprint_column: str = "fingerprint", radius: int = RADIUS) -> DataFrame:
-    """For each distinct fingerprint of ``df``: ``value``, and ``component``, the smallest id that it reaches.
+    """For each distinct fingerprint of ``df``: ``value``, ``component``, the smallest id that it reaches, and
+    ``root``, which names the component whatever its ids.
 
     Null ids count only where a component has no other.
     """
@@ -199,7 +200,7 @@ def components(df: DataFrame, id_column: str = "doc_id", fingerprint_column: str
     roots = connected_components(links(values.select("value"), radius))
     rooted = values.join(roots.withColumnRenamed("node", "value"), "value", "left").withColumn("root", F.coalesce("root", "value"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component"))
-    return rooted.join(least, "root").select("value", "component")
+    return rooted.join(least, "root").select("value", "component", "root")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +218,7 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     ensure_checkpoint_dir(docs.sparkSession)
     rows = with_fingerprints(docs.select(id_column, text), text, "value").select(F.col(id_column).alias("id"), "value").checkpoint()
     found = components(rows, "id", "value")
-    first = rows.join(found, "value").where("id <=> component").groupBy("component").agg(F.min("value").alias("value"))
-    chosen = first.select(F.col("component").alias("_id"), F.col("value").alias("_value"))
+    first = rows.join(found, "value").where("id <=> component").groupBy("root").agg(F.min(F.struct("value", "id")).alias("first"))
+    chosen = first.select(F.col("first.id").alias("_id"), F.col("first.value").alias("_value"))
     marked = with_fingerprints(docs, text, "_print").join(chosen, F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_value")), "left_semi")
     return marked.dropDuplicates([id_column, "_print"]).select(*docs.columns)
