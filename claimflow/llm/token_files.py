@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from claimflow.llm.texts import read_table, steps
+from claimflow.llm.texts import Texts, read_table, steps
 from claimflow.session import ensure_checkpoint_dir, scratch_path
 
 MAX_BITS, EVERY, BLOCK_TOKENS = 16, 128, 1 << 18
@@ -34,26 +34,65 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+#: Signs before which a word may be cut after a letter, as the tokenizer does itself.
+SIGNS = np.isin(np.arange(256), list(b".,;:!?%*&$#()"))
+LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
 class WordEncoder:
-    """Encodes texts word by word, which is right for tokenizers that drop white space; known words are remembered."""
+    """Encodes texts word by word, for tokenizers that drop white space and case and cut words at signs.
+
+    Known words are remembered. New ones of lower-case Latin letters alone need no more than merging, many at a time:
+    each ends with the one id that ends a word.
+    """
 
     def __init__(self, description: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(description)
+        self.merger = Tokenizer.from_str(description)
+        self.merger.normalizer = normalizers.Sequence([])
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
-        """Ids of each list of words, as 32-bit numbers."""
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[k for text, k in self.tokenizer.get_vocab().items() if text.endswith("</w>")]] = True
+
+    @staticmethod
+    def words(texts: Texts) -> Iterator[list[bytes]]:
+        data = LOWER[texts.data]
+        cuts = np.flatnonzero(LETTERS[data[:-1]] & SIGNS[data[1:]]) + 1
+        whole = np.insert(data, cuts, 32).tobytes()
+        bounds = (texts.offsets + np.searchsorted(cuts, texts.offsets)).tolist()
+        return (whole[a:b].split() for a, b in zip(bounds, bounds[1:]))
+
+    def encode(self, texts: Texts) -> list[bytes]:
+        """Ids of each text, as 32-bit numbers."""
         known = self.known
-        new = list({w for words in texts for w in words if w not in known})
+        split = list(self.words(texts))
+        new = set().union(*split).difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = list({w for words in texts for w in words})
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+            new = set().union(*split)
+        plain, other = [], []
+        for word in new:
+            text = word.decode()
+            (plain if text.isalpha() and max(text) <= "ÿ" else other).append((word, text.lower() if max(text) <= "ÿ" else text))
+        for k in range(0, len(plain), 2000):
+            some = plain[k : k + 2000]
+            ids = np.array(self.merger.encode_batch_fast([" ".join(t for _, t in some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) != len(some):
+                other += some
+                continue
+            content = ids.tobytes()
+            known.update((word, content[a:b]) for (word, _), a, b in zip(some, [0, *ends], ends))
+        for k in range(0, len(other), 2000):
+            some = other[k : k + 2000]
+            for (word, _), found in zip(some, self.tokenizer.encode_batch_fast([t for _, t in some], add_special_tokens=False)):
                 known[word] = np.array(found.ids, np.uint32).tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in texts]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def tokenized(df: DataFrame, tokenizer: str, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -70,7 +109,7 @@ def tokenized(df: DataFrame, tokenizer: str, text: str = "text", id_column: str
         end = np.array([END_ID], np.uint32).tobytes()
         for batch in batches:
             for texts in steps(batch, "text"):
-                ids = [x + end for x in encoder.encode([t.split() for t in texts.strings()])]
+                ids = [x + end for x in encoder.encode(texts)]
                 ends = before + np.cumsum([len(x) // 4 for x in ids])
                 starts = np.concatenate([[before], ends[:-1]])
                 before = int(ends[-1])
