@@ -318,9 +318,10 @@ def find_repeats(
         hashes = _window_hashes(row, place, window)
         return np.repeat(found.text[chosen], count), place, hashes
 
+    # both uses read all columns, so the texts are shuffled once
     joined = keyed.join(known, "_id", "left")
     schema = StructType([*long("_gram", "_id", "_first", "_anchor").fields, StructField("_piece", BinaryType())])
-    met = gather(joined.select("_id", text, "_contexts"), text, schema, opened).repartition("_gram").sortWithinPartitions("_gram", "_id", "_first")
+    met = gather(joined, text, schema, opened).repartition("_gram").sortWithinPartitions("_gram", "_id", "_first")
 
     def new_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _meetings(batches):
