@@ -104,7 +104,7 @@ def mean_int(c: str | Column, places: int) -> Column:
 
 def pct(count: str | Column, total: str | Column, places: int = 2) -> Column:
     """``100 * count / total`` rounded half away from zero."""
-    return ratio(col(count) * 100, total, places)
+    return ratio(_int38(col(count)) * 100, total, places)
 
 
 def count_where(cond: Column) -> Column:

@@ -65,7 +65,9 @@ def monthly_trend(clean: DataFrame) -> DataFrame:
     prev_a = F.lag("approved_claims").over(w)
     t, a = F.col("total_claims"), F.col("approved_claims")
     # Difference of the unrounded rates, exactly: 100 * (a/t - a0/t0).
-    change = ratio((a * prev_t - prev_a * t) * 100, t * prev_t, 2)
+    wide = T.DecimalType(38, 0)  # products of counts outgrow a long
+    now, before = t.cast(wide), prev_t.cast(wide)
+    change = ratio((a * before - prev_a * now) * 100, now * before, 2)
     return agg.select(
         "month", "total_claims", "approved_claims", "denied_claims", "pending_claims",
         "total_billed", "avg_claim_amount",
@@ -178,7 +180,7 @@ def error_resolution(errors: DataFrame) -> DataFrame:
         "error_type", "error_severity", "affected_claims", "total_errors", "resolved_errors",
         (F.col("total_errors") - F.col("resolved_errors")).alias("open_errors"),
         pct("resolved_errors", "total_errors", 1).alias("resolution_rate_pct"),
-        ratio("_us", F.col("_us_n") * F.lit(3_600_000_000), 1).alias("avg_resolution_hours"),
+        ratio("_us", F.col("_us_n").cast(T.DecimalType(38, 0)) * F.lit(3_600_000_000), 1).alias("avg_resolution_hours"),
     )
 
 

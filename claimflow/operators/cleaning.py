@@ -26,7 +26,6 @@ from claimflow.functions import features as fx
 from claimflow.functions.numeric import MONEY, money
 from claimflow.operators.median import half_of, median_from_histogram, value_histogram
 from claimflow.schemas import CLEAN_CLAIMS, RAW_CLAIMS, conform
-from claimflow.session import ensure_checkpoint_dir
 
 RAW_COLUMNS = [f.name for f in RAW_CLAIMS.fields]
 CLEAN_COLUMNS = [f.name for f in CLEAN_CLAIMS.fields]
@@ -65,7 +64,7 @@ def specialty_medians(df: DataFrame) -> DataFrame:
     Each amount is counted once for its specialty and once for the overall
     group, so one histogram shuffle serves both.
     """
-    cents = (F.col("claim_amount").try_cast(MONEY) * 100).cast("long")
+    cents = (F.col("claim_amount").try_cast(T.DecimalType(18, 2)) * 100).cast("long")
     groups = F.array(
         F.struct(F.lit(1).alias("is_all"), F.lit(None).cast("string").alias("spec")),
         F.struct(F.lit(0).alias("is_all"), F.col("provider_specialty").alias("spec")),
@@ -80,37 +79,20 @@ def specialty_medians(df: DataFrame) -> DataFrame:
     return medians.select(F.col("spec").alias("provider_specialty"), half_of().alias("median_cents"))
 
 
-# A median table up to this many rows (one per specialty) is broadcast to the
-# feed; beyond it, only the rows with a missing amount are joined to it.
-MEDIAN_BROADCAST_ROWS = 1_000_000
-
-
 def impute_claim_amount(df: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Fill a missing billed amount with its specialty's exact median; add ``amount_imputed``.
 
-    The medians (one row per specialty) are materialised with a reliable
-    checkpoint and counted. Within ``MEDIAN_BROADCAST_ROWS`` they are
-    broadcast, and the feed is read once with no shuffle. Beyond that, rows
-    with an amount bypass the join and only the rows needing a value are
-    shuffled against the median table.
+    Rows with an amount pass by; only those that need a value meet the medians.
     """
     dtype = df.schema["claim_amount"].dataType
     medians = specialty_medians(df) if medians is None else medians
-    ensure_checkpoint_dir(df.sparkSession)
-    medians = medians.withColumnRenamed("provider_specialty", "_spec").checkpoint()
+    medians = medians.withColumnRenamed("provider_specialty", "_spec")
     miss = is_missing(F.col("claim_amount"), dtype)
     if isinstance(dtype, T.DecimalType):
         filled = (F.col("median_cents").cast(T.DecimalType(38, 0)) / 100).cast(dtype)
     else:
         filled = (F.col("median_cents") / F.lit(100.0)).cast(dtype)
     on = F.col("provider_specialty").eqNullSafe(F.col("_spec"))
-    if medians.count() <= MEDIAN_BROADCAST_ROWS:
-        joined = df.join(F.broadcast(medians), on, "left")
-        return joined.select(
-            *[F.when(miss, filled).otherwise(F.col(c)).alias(c) if c == "claim_amount" else F.col(c)
-              for c in df.columns],
-            F.when(miss & F.col("median_cents").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("amount_imputed"),
-        )
     present = df.where(~miss).withColumn("amount_imputed", F.lit(0))
     imputed = df.where(miss).join(medians, on, "left").select(
         *[filled.alias(c) if c == "claim_amount" else F.col(c) for c in df.columns],
@@ -218,17 +200,17 @@ def dedup_keep_last(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def typed_feed(raw: DataFrame) -> DataFrame:
-    """The feed with its declared schema and amounts as money, in one projection."""
-    df = conform_feed(raw)
-    return df.select(
-        *[money(c).alias(c) if c in ("claim_amount", "approved_amount") else F.col(c) for c in df.columns]
-    )
+def imputed_feed(raw: DataFrame) -> DataFrame:
+    """Rows with ids, missing amounts filled, and amounts as money.
+
+    An amount too large for money becomes null; it isn't missing, so nothing is put in its place.
+    """
+    return with_money(impute_claim_amount(drop_null_ids(conform_feed(raw))))
 
 
 def prepare(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     """Steps 1-3 on the typed feed: ids present, amounts imputed, reasons filled."""
-    df = impute_claim_amount(drop_null_ids(typed_feed(raw)))
+    df = imputed_feed(raw)
     return fill_denial_reason(df, cfg)
 
 
@@ -239,7 +221,7 @@ def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     one projection and one filter over the imputed rows, and step 8 is the
     only shuffle of claim rows.
     """
-    imputed = impute_claim_amount(drop_null_ids(typed_feed(raw)))
+    imputed = imputed_feed(raw)
     kept = imputed.where(~is_future_submission(cfg) & ~is_invalid_sequence())
     valid = fx.icd10_valid(cfg)
     base = {
@@ -263,7 +245,8 @@ def feed_counts(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     are counted with conditional counts; only the number of surviving
     fingerprints needs the cleaned rows.
     """
-    typed = typed_feed(raw)
+    typed = conform_feed(raw)
+    missing = is_missing(F.col("claim_amount"), typed.schema["claim_amount"].dataType)
     ids = F.col("claim_id").isNotNull() & F.col("patient_id").isNotNull()
     future = is_future_submission(cfg)
     seq = is_invalid_sequence()
@@ -272,7 +255,7 @@ def feed_counts(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
         F.count_if(ids).alias("after_ids"),
         F.count_if(ids & ~future).alias("after_future"),
         F.count_if(ids & ~future & ~seq).alias("after_sequence"),
-        F.count_if(ids & F.col("claim_amount").isNull()).alias("amounts_missing"),
+        F.count_if(ids & missing).alias("amounts_missing"),
         F.count_if(ids & ~future & ~seq & ~fx.icd10_valid(cfg)).alias("codes_invalid"),
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from claimflow.config import DEFAULT, ClaimsConfig
 from claimflow.functions.features import dedup_hash
-from claimflow.functions.numeric import count_where, money
+from claimflow.functions.numeric import count_where
 
 RULES = (
     "no_null_claim_ids",
@@ -46,8 +46,9 @@ def validation_report(df: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     Works on the raw feed or on clean claims. NaN amounts count as null and
     amounts compare in cents; comparisons with a null operand are no violation.
     """
-    amount = money("claim_amount")
-    approved = money("approved_amount")
+    wide = T.DecimalType(38, 2)  # so that no amount is too large to count as present
+    amount = F.col("claim_amount").try_cast(wide)
+    approved = F.col("approved_amount").try_cast(wide)
     status = F.col("status")
     is_approved = status == F.lit("Approved")
     rows = df.select(

@@ -7,7 +7,8 @@ in a distributed way instead:
 1. range-partition the rows on the sort key (equal keys share a partition);
 2. sort within each partition and take each row's local position from
    ``monotonically_increasing_id`` (partition id in the high bits, row index
-   in the low bits);
+   in the low bits), and checkpoint this: range boundaries come from a random
+   sample, so sizes and positions must be read from one and the same split;
 3. add the number of rows in all earlier partitions, from a table with one row
    per partition (a size bounded by the partition count, so it is broadcast).
 
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.session import ensure_checkpoint_dir
+
 
 def positions(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add ``_pos`` (0-based position in ``order``) and ``_n`` (row count).
@@ -36,6 +39,8 @@ def positions(df: DataFrame, order: list[Column], partitions: int | None = None)
     ranged = ranged.withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     )
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.drop("_mid").checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_part")
     offsets = sizes.select(
@@ -44,7 +49,7 @@ def positions(df: DataFrame, order: list[Column], partitions: int | None = None)
         F.sum("_cnt").over(Window.partitionBy()).alias("_n"),
     )
     out = ranged.join(F.broadcast(offsets), "_part")
-    return out.withColumn("_pos", F.col("_off") + F.col("_local")).drop("_part", "_mid", "_local", "_off")
+    return out.withColumn("_pos", F.col("_off") + F.col("_local")).drop("_part", "_local", "_off")
 
 
 def rank_from_positions(pos: DataFrame, key: str, name: str) -> DataFrame:

@@ -107,10 +107,6 @@ def run_etl(spark: SparkSession, raw: DataFrame, paths: EtlPaths, cfg: ClaimsCon
     raw = cleaning.conform_feed(raw)
     rows_out = sinks.write_clean_table(cleaning.clean_claims(raw, cfg), paths.clean)
     table = sinks.read_clean_table(spark, paths.clean)
-    sinks.append_audit_row(
-        spark, paths.audit, run_id, "LOAD", "claims_clean", rows_out, "SUCCESS",
-        f"Loaded {rows_out} clean claims", run_ts,
-    )
     sinks.write_error_flags(sinks.error_flags(table, run_ts), paths.flags)
     rules = [r.asDict() for r in quality.validation_report(table, cfg).orderBy("rule_order").collect()]
     counts = cleaning.feed_counts(raw, cfg).first().asDict()
@@ -139,6 +135,11 @@ def run_etl(spark: SparkSession, raw: DataFrame, paths: EtlPaths, cfg: ClaimsCon
     spark.createDataFrame([report], RUN_REPORT_FILE).coalesce(1).write.mode("overwrite").json(
         paths.report(run_id)
     )
+    # Last, so that a stopped run leaves no row.
+    sinks.append_audit_row(
+        spark, paths.audit, run_id, "LOAD", "claims_clean", rows_out, "SUCCESS",
+        f"Loaded {rows_out} clean claims", run_ts,
+    )
     return EtlResult(run_id, rows_out, report)
 
 

@@ -6,6 +6,9 @@ the column, when a required column is missing. Nothing is inferred from data.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,28 +27,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\u0000",
     "mode": "PERMISSIVE",
+    "multiLine": "true",
 }
-CSV_WRITE_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k not in ("nullValue", "mode")}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than there are cores.
-
-    A small feed stored as one Parquet row group is read by a single task, and
-    every row-level step before the first shuffle would run on one core. The
-    round-robin exchange added here is also the one point from which the
-    cleaning chain's branches (medians, present and missing amounts) read, so
-    the file is scanned once. A large input already has many splits and is
-    left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+CSV_WRITE_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k not in ("nullValue", "mode", "multiLine")}
 
 
 def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spread(conform(spark.read.parquet(path), RAW_CLAIMS, "claim_records"))
+    return conform(spark.read.parquet(path), RAW_CLAIMS, "claim_records")
 
 
 def extract_dataframe(df: DataFrame) -> DataFrame:
@@ -67,22 +55,41 @@ def _typed(name: str, dtype: T.DataType, cfg: ClaimsConfig) -> Column:
     return c.try_cast(dtype).alias(name)
 
 
-def read_feed_csv(spark: SparkSession, path: str | list[str], cfg: ClaimsConfig = DEFAULT,
-                  multiline: bool = False) -> DataFrame:
+def _headers(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files by their column names. Only the first line of each file is kept; a header holds no line breaks."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+        F.monotonically_increasing_id().alias("n"), F.col("value"),
+    )
+    first = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "n").alias("line"))
+    texts = {r["line"]: None for r in first.select("line").distinct().collect()}
+    names = {t: next(csv.reader([t.removeprefix("\ufeff")]), []) for t in texts}
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in first.toLocalIterator():
+        found.setdefault(tuple(names[row["line"]]), []).append(row["file"])
+    return found
+
+
+def read_feed_csv(spark: SparkSession, path: str | list[str], cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     """Read headed CSV claim files with the declared raw schema.
 
-    The header names the columns; each required column is located by name,
-    read as text and typed with ``try_`` conversions, so a bad value becomes
-    null instead of failing the job. Extra columns are ignored.
+    Each file's own header names its columns, so files may order them
+    differently; a required column missing from any file fails the read.
+    Columns are read as text and typed with ``try_`` conversions, so a bad
+    value becomes null instead of failing the job. Extra columns are ignored,
+    and quoted values may hold line breaks.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    missing = [f.name for f in RAW_CLAIMS.fields if f.name not in header]
-    if missing:
-        raise MissingColumnsError("claim_records", missing)
-    text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    df = reader.schema(text).csv(path)
-    return df.select([_typed(f.name, f.dataType, cfg) for f in RAW_CLAIMS.fields])
+    parts = []
+    for header, files in sorted(_headers(spark, path).items()):
+        missing = [f.name for f in RAW_CLAIMS.fields if f.name not in header]
+        if missing:
+            raise MissingColumnsError("claim_records", missing)
+        text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+        df = spark.read.options(**CSV_OPTIONS).schema(text).csv(files)
+        parts.append(df.select([_typed(f.name, f.dataType, cfg) for f in RAW_CLAIMS.fields]))
+    if not parts:
+        raise MissingColumnsError("claim_records", [f.name for f in RAW_CLAIMS.fields])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def feed_as_text(df: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def write_counted(df: DataFrame, write) -> int:
 def write_clean_table(df: DataFrame, path: str) -> int:
     """Replace the clean table, partitioned by service month; return rows written."""
     def write(d: DataFrame) -> None:
-        d.select(CLEAN_COLUMNS).write.mode("overwrite").partitionBy("year_month").parquet(path)
+        # Gathered by month, each month is a few files; a large month is split again.
+        d.select(CLEAN_COLUMNS).hint("rebalance", "year_month").write.mode("overwrite").partitionBy("year_month").parquet(path)
 
     return write_counted(df, write)
 
@@ -78,7 +79,8 @@ def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
 def write_report_csv(df: DataFrame, path: str) -> int:
     """One headed CSV file (the frame is an aggregated report); replaces ``path``."""
     def write(d: DataFrame) -> None:
-        d.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+        # An exchange, unlike coalesce, leaves the report's own steps parallel.
+        d.repartition(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
     return write_counted(df, write)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimflow.config import DEFAULT
 from claimflow.operators import analytics, cleaning, dashboard, quality, reports
@@ -289,3 +290,31 @@ def test_empty_input(spark):
     assert e["total_claims"] == 0 and e["total_billed"] is None
     assert len(reports.tat_distribution(empty).collect()) == 5
     assert dashboard.status_mix(empty).count() == 0
+
+
+def test_ranks_of_many_rows_match_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from claimflow.operators.ranking import ntile_from_positions, order_key, positions, rank_by
+
+    rows = spark.range(12_000).select(F.col("id").alias("k"), (F.xxhash64("id") % 900).alias("v")).repartition(5)
+    plain = Window.orderBy("v", "k")
+    expected = rows.select("k", F.ntile(4).over(plain).alias("q"), F.rank().over(Window.orderBy("v")).alias("r"))
+    tiled = ntile_from_positions(positions(rows, [order_key("v"), F.col("k").asc()]), 4, "q").select("k", "q")
+    ranked = rank_by(rows, "v", "k", "r").select("k", "r")
+    assert tiled.join(ranked, "k").select("k", "q", "r").exceptAll(expected).count() == 0
+
+
+def test_rates_of_very_large_counts_do_not_overflow(spark):
+    from claimflow.functions.numeric import pct
+
+    row = spark.sql("select 80000000000000000L a, 100000000000000000L b").select(pct("a", "b").alias("p")).first()
+    assert row["p"] == 80.0
+
+
+def test_an_amount_too_large_for_money_is_neither_imputed_nor_missing(spark):
+    rows = feed(spark, [claim(claim_id="A", claim_amount=2e10), claim(claim_id="B", claim_amount=100.0)])
+    clean = {r["claim_id"]: r["claim_amount"] for r in cleaning.clean_claims(rows).collect()}
+    assert clean["A"] is None and clean["B"] == 100
+    rule = {r["rule_order"]: r["violations"] for r in quality.validation_report(rows).collect()}
+    assert rule[2] == 0

@@ -129,3 +129,15 @@ def test_master_export_order_and_round_trip(spark, scratch):
     assert frame.columns == list(sinks.MASTER_COLUMNS) and len(frame.columns) == 29
     back = sinks.read_report_csv(spark, path, frame.schema)
     assert same_rows(back, frame)
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, scratch):
+    rows = feed(spark, [claim(claim_id="A", denial_reason='two\nlines, "quoted"')])
+    src.write_csv(rows, f"{scratch}/in/a")
+    turned = feed(spark, [claim(claim_id="B")])
+    src.write_csv(turned.select(*reversed(turned.columns)), f"{scratch}/in/b")
+    back = src.read_feed_csv(spark, [f"{scratch}/in/a", f"{scratch}/in/b"]).orderBy("claim_id").collect()
+    assert [(r["claim_id"], r["denial_reason"]) for r in back] == [("A", 'two\nlines, "quoted"'), ("B", turned.first()["denial_reason"])]
+    src.write_csv(turned.drop("status"), f"{scratch}/in/c")
+    with pytest.raises(MissingColumnsError, match="status"):
+        src.read_feed_csv(spark, [f"{scratch}/in/a", f"{scratch}/in/c"])
