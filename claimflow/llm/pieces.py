@@ -7,6 +7,7 @@ and forgotten. The text itself is never altered, so decoding returns it exactly.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
@@ -23,7 +24,7 @@ from claimflow.llm.texts import Texts, map_texts, read_table
 
 BLANK = "▁"
 #: Stretches of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def default_model() -> str:
@@ -31,6 +32,10 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+#: One memory for each worker, for the model in use; it outlives single queries but never adds up.
+_memory: dict[str, dict[str, bytes]] = {}
+
+
 class Pieces:
     """The pieces of a model with their log probabilities; text blanks stand where pieces have their blank mark.
 
@@ -40,6 +45,7 @@ class Pieces:
 
     def __init__(self, model: bytes) -> None:
         file = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.name = hashlib.md5(model).hexdigest()
         size = file.get_piece_size()
         plain = [k for k in range(size) if not (file.is_byte(k) or file.is_control(k) or file.is_unknown(k) or file.is_unused(k))]
         scores = {k: file.get_score(k) for k in plain}
@@ -74,7 +80,9 @@ class Pieces:
         free = not any(b == " " and a != " " for a, b in inside)
         #: Stretches between boundaries that no piece crosses.
         self.stretch = re.compile(f" *[^ {alone}]+| +|[{alone}]" if free and alone else " *[^ ]+| +" if free else r"(?s).+")
-        self.known: dict[str, bytes] = {}
+        if self.name not in _memory:
+            _memory.clear()
+        self.known = _memory.setdefault(self.name, {})
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("stretch", "known")}
