@@ -171,7 +171,7 @@ def _random_stretches(run: Column, table: Column, min_ratio: float) -> Column:
 def find_secrets(df: DataFrame, ratios: list[float], text: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
     """Adds ``secrets`` to each text: structs of ``start``, ``kind`` (a place in ``KINDS``), ``end`` and ``value``.
 
-    Pattern matches stay as they are; runs that the Markov models find are added where no pattern match overlaps them.
+    Pattern matches stay as they are; the Markov models judge what is left of each run on either side of them.
     Starts and ends count code points, the end exclusive. Null and empty texts have none.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -185,11 +185,11 @@ def find_secrets(df: DataFrame, ratios: list[float], text: str = "text", min_rat
         _spans(whole, 1, ACCESS, whole.contains("AKIA")),
         _spans(whole, 2, HEX, whole.rlike(HEX)),
     )
-    runs = _spans(whole, 3, CANDIDATE, whole.rlike(CANDIDATE))
+    rest = F.aggregate("_base", whole, lambda a, b: F.overlay(a, F.repeat(F.lit(" "), b["end"] - b["start"]), b["start"] + 1, b["end"] - b["start"]))
+    runs = _spans(F.col("_rest"), 3, CANDIDATE, F.col("_rest").rlike(CANDIDATE))
     more = F.flatten(F.transform(runs, lambda run: _random_stretches(run, table, min_ratio)))
-    found = df.withColumn("_base", base).withColumn("_more", more)
-    apart = F.filter("_more", lambda m: ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat("_base", apart))).drop("_base", "_more")
+    found = df.withColumn("_base", base).withColumn("_rest", rest).withColumn("_more", more)
+    return found.withColumn("secrets", F.array_sort(F.concat("_base", "_more"))).drop("_base", "_rest", "_more")
 
 
 def _listed(spans: Column) -> Column:
