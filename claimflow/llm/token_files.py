@@ -36,15 +36,14 @@ def default_tokenizer() -> str:
 
 #: Signs before which a word may be cut after a letter, as the tokenizer does itself.
 SIGNS = np.isin(np.arange(256), list(b".,;:!?%*&$#()"))
-LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
-LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+LETTERS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 
 
 class WordEncoder:
     """Encodes texts word by word, for tokenizers that drop white space and case and cut words at signs.
 
-    Known words are remembered. New ones of lower-case Latin letters alone need no more than merging, many at a time:
-    each ends with the one id that ends a word.
+    Known words are remembered as they are written, since composed letters and special tokens depend on case. New ones of
+    Latin letters alone need no more than lower case and merging, many at a time: each ends with the one id that ends a word.
     """
 
     def __init__(self, description: str) -> None:
@@ -61,7 +60,7 @@ class WordEncoder:
 
     @staticmethod
     def words(texts: Texts) -> Iterator[list[bytes]]:
-        data = LOWER[texts.data]
+        data = texts.data
         cuts = np.flatnonzero(LETTERS[data[:-1]] & SIGNS[data[1:]]) + 1
         whole = np.insert(data, cuts, 32).tobytes()
         bounds = (texts.offsets + np.searchsorted(cuts, texts.offsets)).tolist()
@@ -78,7 +77,10 @@ class WordEncoder:
         plain, other = [], []
         for word in new:
             text = word.decode()
-            (plain if text.isalpha() and max(text) <= "ÿ" else other).append((word, text.lower() if max(text) <= "ÿ" else text))
+            if text.isalpha() and max(text) <= "ÿ":
+                plain.append((word, text.lower()))
+            else:
+                other.append((word, text))
         for k in range(0, len(plain), 2000):
             some = plain[k : k + 2000]
             ids = np.array(self.merger.encode_batch_fast([" ".join(t for _, t in some)], add_special_tokens=False)[0].ids, np.uint32)

@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 from claimflow.llm import pieces, token_files, vector_search, warc
 
 TEXTS = [None, "", " ", "Hello  world\n\tx ", "a▁b é 😀 \r\n", "thonblehaer " * 3000, "x" * 5000, " " * 77, "don't STOP <|endoftext|> now"]
+#: Special tokens in other case, and capitals whose marks compose with small letters only.
+CASED = ["<|ENDOFTEXT|> x<|endoftext|>Y", "J\u030cx j\u030cx", "H\u0331 T\u0308 h\u0331", "The THE the É é"]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,7 @@ def test_unlimited_lengths_are_huffmans():
 
 
 def test_token_files_equal_the_tokenizer(spark, tmp_path):
-    rows = [(k if k else None, t) for k, t in enumerate(TEXTS)] + [(3, "Hello again")]
+    rows = [(k if k else None, t) for k, t in enumerate(TEXTS + CASED)] + [(3, "Hello again")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = token_files.stored_documents(spark, str(tmp_path)).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
