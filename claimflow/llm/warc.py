@@ -13,6 +13,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
 _LINK = re.compile(r"""<(a|img|link|script|iframe|form|area|source)\b[^>]*?\s(href|src|action)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+_CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 DERIVED = ("record_type", "record_id", "refers_to", "target_uri", "source_digest", "record")
@@ -55,6 +57,76 @@ def _value(headers: list[tuple[str, str]], name: str) -> str | None:
     return next((v for k, v in headers if k.lower() == name.lower()), None)
 
 
+def _by_name(headers: list[tuple[str, str]]) -> dict[str, str | list[str]]:
+    """Values by name; a repeated header has the list of all its values."""
+    found: dict[str, list[str]] = {}
+    for name, value in headers:
+        found.setdefault(name, []).append(value)
+    return {name: values if len(values) > 1 else values[0] for name, values in found.items()}
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    out, at = [], 0
+    while chunk := _CHUNK.match(body, at):
+        end = chunk.end() + int(chunk[1], 16)
+        if end == chunk.end():
+            return b"".join(out)
+        if end < len(body) and body[end : end + 1] not in (b"\r", b"\n"):
+            break
+        out.append(body[chunk.end() : end])
+        at = end + (2 if body[end : end + 2] == b"\r\n" else 1)
+    return b"".join([*out, body[at:]])
+
+
+def _inflated(body: bytes, window: int) -> bytes:
+    """All members of a compressed body, as far as they are intact."""
+    out, rest = [], body
+    try:
+        while rest:
+            stream = zlib.decompressobj(window)
+            for k in range(0, len(rest), 1 << 16):
+                out.append(stream.decompress(rest[k : k + (1 << 16)]))
+                if stream.eof:
+                    rest = stream.unused_data + rest[k + (1 << 16) :]
+                    break
+            else:
+                break
+    except zlib.error:
+        pass
+    return b"".join(out)
+
+
+def _unpacked(body: bytes, codec: str) -> bytes:
+    out = []
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(body), codec) as stream:
+            while some := stream.read(1 << 16):
+                out.append(some)
+    except OSError:
+        pass
+    return b"".join(out)
+
+
+def decoded_body(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The body without its transfer and content codings (chunked, gzip, deflate, br and zstd).
+
+    Many archives store bodies decoded but keep the headers, so a body that isn't in a named coding stays as it is. Of
+    damaged and truncated bodies the readable beginning is kept.
+    """
+    for header in ("transfer-encoding", "content-encoding"):
+        codings = ",".join(v for k, v in headers if k.lower() == header).lower().split(",")
+        for coding in map(str.strip, reversed(codings)):
+            if coding == "chunked":
+                body = _joined_chunks(body)
+            elif coding in ("gzip", "x-gzip"):
+                body = _inflated(body, 31) or body
+            elif coding == "deflate":
+                body = _inflated(body, 15) or _inflated(body, -15) or body
+            elif coding in ("br", "zstd"):
+                body = _unpacked(body, {"br": "brotli"}.get(coding, coding)) or body
+    return body
+
+
 def _split(content: bytes) -> tuple[bytes, bytes]:
     """Headers and what follows the first empty line."""
     head, mark, body = content.partition(b"\r\n\r\n")
@@ -84,19 +156,20 @@ def derive_one(record: bytes) -> list[tuple[str, str, str, str | None, str | Non
     http, body = _split(block)
     status, http_headers = _headers(http)
     charset = _CHARSET.search(_value(http_headers, "Content-Type") or "")
+    content = decoded_body(body, http_headers)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     title = _TITLE.search(page)
     links = [{"path": f"{m[1].upper()}@/{m[2].lower()}", "url": html.unescape(m[3] or m[4] or m[5] or "")} for m in _LINK.finditer(page)]
     about = {
         "Envelope": {
-            "WARC-Header-Metadata": dict(headers),
+            "WARC-Header-Metadata": _by_name(headers),
             "Payload-Metadata": {
                 "HTTP-Response-Metadata": {
                     "Response-Message": status,
-                    "Headers": dict(http_headers),
+                    "Headers": _by_name(http_headers),
                     "Entity-Length": len(body),
                     "Entity-Digest": digest(body),
                     "HTML-Metadata": {"Head": {"Title": html.unescape(title[1]).strip() if title else None}, "Links": links},

@@ -1,11 +1,13 @@
 """Round trips and exact searches: pieces, token files, archive records and vectors. The inputs are made up."""
 
+import gzip
 import json
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -121,5 +123,27 @@ def test_archive_records_keep_ids_headers_and_digests(spark):
     assert links == [{"path": "A@/href", "url": "/next?a=1&b"}]
 
 
+def test_repeated_headers_and_coded_bodies():
+    page = "<p>Grüße</p>".encode() * 3
+    text = "\n".join(["Grüße"] * 3)
+    raw = zlib.compressobj(wbits=-15)
+    packed = {"gzip": gzip.compress(page[:14]) + gzip.compress(page[14:]), "deflate": zlib.compress(page), "Deflate": raw.compress(page) + raw.flush()}
+    for codec, name in (("brotli", "br"), ("zstd", "zstd")):
+        sink = pa.BufferOutputStream()
+        with pa.CompressedOutputStream(sink, codec) as stream:
+            stream.write(page)
+        packed[name] = sink.getvalue().to_pybytes()
+    for coding, body in [*packed.items(), ("gzip", page), ("identity", page)]:
+        chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(body[k : k + 9]), body[k : k + 9]) for k in range(0, len(body), 9)) + b"0\r\n\r\n"
+        for transfer, content in (("chunked", chunked), ("chunked", body), ("identity", body)):
+            http = f"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nTransfer-Encoding: {transfer}\r\nContent-Encoding: {coding}\r\n\r\n"
+            headers = [("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:1>"), ("WARC-Concurrent-To", "<2>"), ("WARC-Concurrent-To", "<3>")]
+            about, conversion = (r[-1].split(b"\r\n\r\n")[1].decode() for r in warc.derive_one(warc.build_record(headers, http.encode() + content)))
+            assert conversion == text
+            envelope = json.loads(about)["Envelope"]
+            assert envelope["WARC-Header-Metadata"]["WARC-Concurrent-To"] == ["<2>", "<3>"]
+            assert envelope["Payload-Metadata"]["HTTP-Response-Metadata"]["Headers"]["Set-Cookie"] == ["a=1", "b=2"]
+
+
 def test_default_files_come_from_the_environment():
     assert os.path.dirname(pieces.default_model()) == os.environ["TOKENIZER_DIR"].rstrip("/")
