@@ -25,6 +25,8 @@ from claimflow.llm.texts import Texts, map_texts, read_table
 BLANK = "▁"
 #: Stretches of text whose ids a worker remembers.
 REMEMBERED = 400_000
+#: Characters of a long stretch that are searched at a time, which keeps the search's lists short.
+SLICE = 4096
 
 
 def default_model() -> str:
@@ -158,7 +160,7 @@ class Pieces:
     def _ids(self, stretch: str) -> bytes:
         ids = self.known.get(stretch)
         if ids is None:
-            ids = np.fromiter(self.search([stretch]), np.int32).tobytes()
+            ids = np.fromiter(self.search(stretch[k : k + SLICE] for k in range(0, len(stretch), SLICE)), np.int32).tobytes()
             if len(stretch) < 64:
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()

@@ -44,6 +44,16 @@ def test_streamed_search_is_optimal(model):
         assert sum(chance.get(k, -10) for k in ids) == pytest.approx(best[-1])
 
 
+def test_long_stretches_are_searched_in_slices(model, monkeypatch):
+    rng = random.Random(6)
+    text = "".join(rng.choice("abcdethein") for _ in range(50_000))
+    whole = list(model.search([f" {text}"]))
+    held, extend = [], pieces.Pieces._extend
+    monkeypatch.setattr(pieces.Pieces, "_extend", lambda self, part, *more: held.append(len(part)) or extend(self, part, *more))
+    assert model.encode(text).tolist() == whole
+    assert max(held) < 10_000
+
+
 def test_huffman_codes_round_trip():
     rng = np.random.default_rng(2)
     for size, limit in ((1, 16), (2, 16), (300, 9), (300, 16), (40_000, 16)):
