@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,6 +50,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "scratch", f"{name}-{new_run_id()}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back.
+
+    Like a checkpoint it cuts the lineage, but it computes ``df`` only once, and its size is known to later joins.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return os.path.join(folder, f"{name}.parquet")
