@@ -197,11 +197,16 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _number(kind: int) -> Column:
+    """How many of a text's secrets are of one kind."""
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest of the pattern spans, and all spans."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     found = find_secrets(documents, train(labelled_samples(documents))).select("doc_id", "secrets")
-    count = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    count = [_number(k).alias(f"n_{KINDS[k]}") for k in range(3)]
     base = _listed(F.filter("secrets", lambda s: s["kind"] < 3))
     return found.select("doc_id", *count, F.sha2(base.cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
 
