@@ -184,6 +184,31 @@ def error_resolution(errors: DataFrame) -> DataFrame:
     )
 
 
+def error_impact(clean: DataFrame, errors: DataFrame) -> DataFrame:
+    """Claims, money and denials that each error type touches, per provider and claim type.
+
+    Claims and errors may both repeat a claim id. Errors are reduced to distinct pairs of id and type, and claims to sums
+    per id, provider and claim type, before they meet, so an id that very many rows share stays cheap.
+    """
+    pairs = errors.where(F.col("claim_id").isNotNull()).select("claim_id", "error_type").distinct()
+    denied = _status("Denied")
+    per_id = clean.groupBy("claim_id", "provider_id", "claim_type").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("claim_amount").alias("_billed"),
+        count_where(denied).alias("_denied"),
+        F.sum(F.when(denied, F.col("claim_amount"))).alias("_denied_amount"),
+        F.sum("processing_days").alias("_days"),
+        F.count("processing_days").alias("_decided"),
+    )
+    return per_id.join(pairs, "claim_id").groupBy("provider_id", "claim_type", "error_type").agg(
+        F.sum("_n").alias("affected_claims"),
+        F.coalesce(F.sum("_billed").cast(DOUBLE), F.lit(0.0)).alias("billed_amount"),
+        F.sum("_denied").alias("denied_claims"),
+        F.coalesce(F.sum("_denied_amount").cast(DOUBLE), F.lit(0.0)).alias("denied_amount"),
+        ratio(F.sum("_days"), F.sum("_decided"), 1).alias("avg_tat_days"),
+    )
+
+
 def diagnosis_lookup(diagnosis_codes: DataFrame) -> DataFrame:
     """One category per diagnosis code (the lowest ``code_id`` wins if a code repeats)."""
     return diagnosis_codes.groupBy("icd10_code").agg(

@@ -11,8 +11,9 @@ Steps, in this fixed order:
 7. add the turnaround, payment and calendar features;
 8. keep, per duplicate fingerprint, the record delivered last.
 
-Every step is a lazy DataFrame transformation; the whole chain is one plan.
-Only step 2 (the medians) and step 8 (one row per fingerprint) shuffle.
+The feed is read twice: once for the medians of step 2, which are stored, and
+once by a single lazy plan for all steps, whose only shuffle of claim rows is
+that of step 8.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from claimflow.functions import features as fx
 from claimflow.functions.numeric import MONEY, money
 from claimflow.operators.median import half_of, median_from_histogram, value_histogram
 from claimflow.schemas import CLEAN_CLAIMS, RAW_CLAIMS, conform
+from claimflow.session import stored
 
 RAW_COLUMNS = [f.name for f in RAW_CLAIMS.fields]
 CLEAN_COLUMNS = [f.name for f in CLEAN_CLAIMS.fields]
@@ -79,26 +81,32 @@ def specialty_medians(df: DataFrame) -> DataFrame:
     return medians.select(F.col("spec").alias("provider_specialty"), half_of().alias("median_cents"))
 
 
+def _median_key(specialty: Column) -> Column:
+    """What a row without an amount looks up; the overall median stands under a null specialty."""
+    return F.coalesce(F.concat(F.lit("="), specialty), F.lit("all"))
+
+
 def impute_claim_amount(df: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Fill a missing billed amount with its specialty's exact median; add ``amount_imputed``.
 
-    Rows with an amount pass by; only those that need a value meet the medians.
+    The medians, one row per specialty, are computed first and stored, so Spark knows their size: it broadcasts them if
+    they are small and else shuffles. For that case rows with an amount, which match nothing, look up spread-out keys.
     """
     dtype = df.schema["claim_amount"].dataType
-    medians = specialty_medians(df) if medians is None else medians
-    medians = medians.withColumnRenamed("provider_specialty", "_spec")
+    medians = stored(specialty_medians(df), "specialty-medians") if medians is None else medians
+    medians = medians.select(_median_key(F.col("provider_specialty")).alias("_key"), "median_cents")
     miss = is_missing(F.col("claim_amount"), dtype)
     if isinstance(dtype, T.DecimalType):
         filled = (F.col("median_cents").cast(T.DecimalType(38, 0)) / 100).cast(dtype)
     else:
         filled = (F.col("median_cents") / F.lit(100.0)).cast(dtype)
-    on = F.col("provider_specialty").eqNullSafe(F.col("_spec"))
-    present = df.where(~miss).withColumn("amount_imputed", F.lit(0))
-    imputed = df.where(miss).join(medians, on, "left").select(
-        *[filled.alias(c) if c == "claim_amount" else F.col(c) for c in df.columns],
+    spread = F.pmod(F.hash("claim_id"), F.lit(10_000)).cast("string")
+    keyed = df.withColumn("_wanted", F.when(miss, _median_key(F.col("provider_specialty"))).otherwise(spread))
+    found = keyed.join(medians, F.col("_wanted") == F.col("_key"), "left")
+    return found.select(
+        *[F.when(miss, filled).otherwise(F.col(c)).alias(c) if c == "claim_amount" else F.col(c) for c in df.columns],
         F.when(F.col("median_cents").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("amount_imputed"),
     )
-    return present.unionByName(imputed)
 
 
 def fill_denial_reason(df: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
@@ -286,9 +294,34 @@ def audit_rows(counts: DataFrame) -> DataFrame:
     )
 
 
+STEPS = ("drop_null_ids", "remove_future_dates", "remove_invalid_date_sequence", "remove_duplicates")
+
+
+def judged_feed(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
+    """Every feed row as delivered, with the first dropping step that it fails and, if none, its fingerprint.
+
+    ``reject_step`` is null for rows that only the removal of duplicates can drop; ``dedup_hash`` is set for these alone
+    and takes imputed amounts into account.
+    """
+    feed = conform_feed(raw)
+    medians = stored(specialty_medians(drop_null_ids(feed)), "specialty-medians")
+    rows = with_money(impute_claim_amount(feed.withColumn("_row", F.struct(*RAW_COLUMNS)), medians))
+    step = (
+        F.when(F.col("claim_id").isNull() | F.col("patient_id").isNull(), STEPS[0])
+        .when(is_future_submission(cfg), STEPS[1])
+        .when(is_invalid_sequence(), STEPS[2])
+    )
+    hash_ = F.when(step.isNull(), fx.dedup_hash(F.col("claim_amount")))
+    return rows.select("_row.*", step.alias("reject_step"), hash_.alias("dedup_hash"))
+
+
 def transform_audit(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    """Rows before and after each dropping step of the chain."""
-    out = clean_claims(raw, cfg).agg(F.count(F.lit(1)).alias("rows_out"))
-    merged = feed_counts(raw, cfg).unionByName(out, allowMissingColumns=True)
-    counts = merged.agg(*[F.max(c).alias(c) for c in merged.columns])
-    return audit_rows(counts)
+    """Rows before and after each dropping step of the chain, counted in one pass over the judged feed."""
+    step = F.coalesce("reject_step", F.lit(""))
+    return audit_rows(judged_feed(raw, cfg).agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(step != STEPS[0]).alias("after_ids"),
+        F.count_if(~step.isin(*STEPS[:2])).alias("after_future"),
+        F.count_if(step == "").alias("after_sequence"),
+        F.count_distinct("dedup_hash").alias("rows_out"),
+    ))

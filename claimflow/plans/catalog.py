@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.config import DEFAULT, ClaimsConfig
-from claimflow.operators import analytics, approx, cleaning, dashboard, quality, reports
+from claimflow.operators import analytics, approx, backlog, cleaning, dashboard, quality, reports
 from claimflow.schemas import TABLE_SCHEMAS, conform
 from claimflow.session import table_path
 from claimflow.sources.claims import read_feed_parquet
@@ -206,6 +206,14 @@ def denial_impact(spark, folder):
     return analytics.denial_impact(clean_claims_of(spark, folder))
 
 
+def error_impact(spark, folder):
+    return analytics.error_impact(clean_claims_of(spark, folder), read_table(spark, folder, "claim_errors"))
+
+
+def pending_backlog_trend(spark, folder):
+    return backlog.pending_backlog_trend(clean_claims_of(spark, folder))
+
+
 def error_resolution(spark, folder):
     return analytics.error_resolution(read_table(spark, folder, "claim_errors"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimflow.config import DEFAULT, ClaimsConfig
-from claimflow.operators import cleaning, dashboard, quality, reports
+from claimflow.operators import cleaning, dashboard, quality, quarantine, reports
 from claimflow.schemas import CLAIMS_FACT, PATIENTS
 from claimflow.session import ensure_checkpoint_dir, new_run_id, work_path
 from claimflow.sources import sinks
@@ -268,6 +268,14 @@ def error_flags_load(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_error_flags(spark, f"{root}/claim_error_flags")
 
 
+def claims_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the quarantine table with the feed rows that cleaning drops; returns it as written."""
+    path = f"{_deployment(spark, 'claims_quarantine', folder)}/claims_quarantine"
+    rejected = quarantine.quarantined_claims(_raw(spark, folder))
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
+
+
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the star schema of the folder's clean claims; returns the fact as written."""
     root = _deployment(spark, "star_schema_build", folder)
