@@ -3,22 +3,20 @@
 A batch is one calendar day of ``received_at``. Each batch is cleaned like the
 full table, except that a missing amount takes the median of its specialty
 over everything received up to and including that day. Its rows are merged by
-duplicate fingerprint: a row with a greater ``src_seq`` replaces the stored
-one, so replaying a batch changes nothing.
-
-Two ways to reach the same table:
-
-* :func:`process_batch` - the daily job. It keeps a cumulative amount
-  histogram (one snapshot per batch, so a replay overwrites rather than
-  double-counts), derives the medians from it, cleans and merges the batch,
-  appends one audit row and finally records the batch in the batch log, which
-  is what a restart consults to neither skip nor repeat a batch.
-* :func:`rebuild` - all batches at once, for a backfill. Cumulative per-day
-  medians are computed exactly with a two-level histogram: counts per
-  (group, day, coarse bucket) are scanned in day order for each group, then
-  counts per (group, day, value) inside the few buckets that hold a median.
-  Each group's scan is bounded by days x buckets (or days x bucket width),
-  never by the number of claims, however large one specialty grows.
+duplicate fingerprint: a row with a greater ``src_seq`` replaces the stored one.
+
+All days that wait are merged in one pass, whether it is last night's or a
+backfill of years. Their rows are written as one new folder of the merged
+table, together with counts of the amounts they bring, and one commit makes
+both visible along with the days' log. A run that stops before the commit
+leaves the table as it was; the next one starts over with the same days. Audit
+rows follow the log: a run first adds those that the last one didn't get to.
+
+Exact medians per day come from a two-level histogram: counts per (group, day,
+coarse bucket) are scanned in day order for each group, then counts per (group,
+day, value) inside the few buckets that hold a median. Each group's scan is
+bounded by days x buckets (or days x bucket width), never by the number of
+claims, however large one specialty grows.
 """
 
 from __future__ import annotations
@@ -28,24 +26,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimflow.config import DEFAULT, ClaimsConfig
 from claimflow.operators import cleaning
-from claimflow.operators.median import COARSE_WIDTH, half_of, median_from_histogram
-from claimflow.session import ensure_checkpoint_dir, new_run_id, work_path
-from claimflow.sources import sinks
+from claimflow.operators.median import COARSE_WIDTH, half_of
+from claimflow.schemas import AUDIT_LOG, CLEAN_CLAIMS
+from claimflow.session import scratch_path, stored
 from claimflow.sources.claims import read_feed_parquet
-from claimflow.streaming.stream_dedup import ensure_table, merge_latest, read_kept
+from claimflow.streaming import merged_table
 
 CLEAN_COLUMNS = cleaning.CLEAN_COLUMNS
-
-
-def batch_day() -> F.Column:
-    """The batch of a record: the calendar day it was received."""
-    return F.to_date("received_at")
+AMOUNTS = T.StructType([
+    T.StructField("provider_specialty", T.StringType()), T.StructField("batch", T.DateType()),
+    T.StructField("v", T.LongType()), T.StructField("cnt", T.LongType()),
+])
 
 
 @dataclass(frozen=True)
@@ -58,119 +55,59 @@ class Store:
     def table(self) -> str:
         return f"{self.root}/claims_clean"
 
-    @property
-    def histograms(self) -> str:
-        return f"{self.root}/amount_histogram"
-
-    @property
-    def log(self) -> str:
-        return f"{self.root}/batch_log"
-
     @property
     def audit(self) -> str:
         return f"{self.root}/etl_audit_log"
 
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("batch", T.DateType()), T.StructField("rows", T.LongType()),
-    T.StructField("run_id", T.StringType()), T.StructField("committed_at", T.TimestampType()),
-])
-
-
-HISTOGRAM_SCHEMA = T.StructType([
-    T.StructField("provider_specialty", T.StringType()), T.StructField("v", T.LongType()),
-    T.StructField("cnt", T.LongType()), T.StructField("batch", T.DateType()),
-])
-
+def batch_day() -> Column:
+    """The batch of a record: the calendar day it was received."""
+    return F.to_date("received_at")
 
-def processed_batches(spark: SparkSession, store: Store) -> DataFrame:
-    return ensure_table(spark, store.log, LOG_SCHEMA)
 
+def day_number(day: str | Column) -> Column:
+    return F.datediff(day, F.lit(dt.date(1970, 1, 1)))
 
-def _amount_cents(df: DataFrame) -> F.Column:
-    return (F.col("claim_amount").try_cast(cleaning.MONEY) * 100).cast("long")
 
+def batch_log(spark: SparkSession, store: Store) -> DataFrame:
+    """One row per merged day: rows received, inserted and updated, and the table's size after it."""
+    return merged_table.commits(spark, store.table).select(F.inline("batches"))
 
-def _histogram(df: DataFrame) -> DataFrame:
-    """Rows per (specialty, amount in cents), specialty kept nullable."""
-    return (
-        df.select("provider_specialty", _amount_cents(df).alias("v"))
-        .where(F.col("v").isNotNull())
-        .groupBy("provider_specialty", "v")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
 
+def read_clean(spark: SparkSession, store: Store) -> DataFrame:
+    return merged_table.read(spark, store.table, CLEAN_CLAIMS).select(CLEAN_COLUMNS)
 
-def medians_from_histogram(hist: DataFrame) -> DataFrame:
-    """Exact median cents per specialty, plus the overall median under a null specialty."""
-    per = hist.where(F.col("provider_specialty").isNotNull()).select(
-        F.lit(0).alias("is_all"), F.col("provider_specialty").alias("spec"), "v", "cnt")
-    overall = hist.groupBy("v").agg(F.sum("cnt").alias("cnt")).select(
-        F.lit(1).alias("is_all"), F.lit(None).cast("string").alias("spec"), "v", "cnt")
-    medians = median_from_histogram(per.unionByName(overall), ["is_all", "spec"])
-    return medians.select(F.col("spec").alias("provider_specialty"), half_of().alias("median_cents"))
 
+def _typed(raw: DataFrame) -> DataFrame:
+    return cleaning.drop_null_ids(cleaning.conform_feed(raw))
 
-def clean_with_medians(rows: DataFrame, medians: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    """The cleaning chain on typed, id-checked rows with the given specialty medians."""
-    df = cleaning.impute_claim_amount(rows, medians).drop("amount_imputed")
-    df = cleaning.fill_denial_reason(df, cfg)
-    df = cleaning.drop_invalid_date_sequence(cleaning.drop_future_submissions(df, cfg))
-    df = cleaning.add_features(cleaning.validate_icd10(df, cfg), cfg)
-    return cleaning.dedup_keep_last(df).select(CLEAN_COLUMNS)
 
+def is_absent(rows: DataFrame) -> Column:
+    return cleaning.is_missing(F.col("claim_amount"), rows.schema["claim_amount"].dataType)
 
-def _typed(raw: DataFrame) -> DataFrame:
-    return cleaning.drop_null_ids(cleaning.with_money(cleaning.conform_feed(raw)))
 
+def amount_counts(rows: DataFrame) -> DataFrame:
+    """Rows per specialty, day and amount in cents; missing amounts and those too large for money have none."""
+    cents = (F.col("claim_amount").try_cast(T.DecimalType(18, 2)) * 100).cast("long")
+    return (
+        rows.select("provider_specialty", batch_day().alias("batch"), cents.alias("v")).where("v is not null")
+        .groupBy("provider_specialty", "batch", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    )
 
-def process_batch(spark: SparkSession, store: Store, raw: DataFrame, batch: dt.date,
-                  cfg: ClaimsConfig = DEFAULT) -> bool:
-    """Clean and merge the feed rows received on ``batch``; False if it was already processed.
 
-    Batches must be processed in day order. Every write is either an
-    overwrite of this batch's own output or an idempotent merge, and the
-    batch log is written last, so a stop at any point is repaired by running
-    the same batch again.
-    """
-    done = processed_batches(spark, store).where(F.col("batch") == F.lit(batch)).limit(1).count()
-    if done:
-        return False
-    rows = _typed(raw).where(batch_day() == F.lit(batch))
-    # Cumulative histogram through this batch: previous snapshot plus this day.
-    snapshots = ensure_table(spark, store.histograms, HISTOGRAM_SCHEMA, "batch")
-    hist = _histogram(rows)
-    prev = snapshots.where(F.col("batch") < F.lit(batch))
-    last = prev.agg(F.max("batch")).first()[0]
-    if last is not None:
-        hist = prev.where(F.col("batch") == F.lit(last)).select("provider_specialty", "v", "cnt").unionByName(hist)
-    cumulative = hist.groupBy("provider_specialty", "v").agg(F.sum("cnt").alias("cnt"))
-    (cumulative.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store.histograms))
-    snapshot = (spark.read.schema(HISTOGRAM_SCHEMA).parquet(store.histograms)
-                .where(F.col("batch") == F.lit(batch)).drop("batch"))
-    cleaned = clean_with_medians(rows, medians_from_histogram(snapshot), cfg)
-    n = merge_latest(spark, cleaned, store.table, CLEAN_COLUMNS)
-    now = dt.datetime.now().replace(microsecond=0)
-    run_id = new_run_id()
-    sinks.append_audit_row(spark, store.audit, run_id, "MERGE", "claims_clean", n, "SUCCESS",
-                           f"Merged batch {batch.isoformat()}", now)
-    spark.createDataFrame([(batch, n, run_id, now)], LOG_SCHEMA).write.mode("append").parquet(store.log)
-    return True
-
-
-# Exact cumulative medians for a backfill.
+# Exact medians over everything received up to each day.
 
 _TARGETS = "is_all int, spec string, day int, which int, b long, r long"
 _VALUES = "is_all int, spec string, day int, which int, v long"
 
 
-def cumulative_medians(rows: DataFrame, width: int = COARSE_WIDTH) -> DataFrame:
-    """Exact median cents per (group, day) over all rows received up to that day.
+def cumulative_medians(rows: DataFrame, amounts: DataFrame, width: int = COARSE_WIDTH) -> DataFrame:
+    """Exact median cents per (group, day) over all amounts received up to that day.
 
-    ``rows`` are typed, id-checked feed rows. Medians are produced only for
-    the days and groups that have a missing amount to fill. Groups are each
-    specialty (``is_all`` 0) and all rows together (``is_all`` 1).
+    ``rows`` are typed, id-checked feed rows, and ``amounts`` counts the
+    amounts known so far (see ``AMOUNTS``). Medians are produced only for the
+    days and groups of ``rows`` that have a missing amount to fill. Groups are
+    each specialty (``is_all`` 0) and all rows together (``is_all`` 1).
     """
     # The per-group scans are closures so they travel to the Python workers by value.
     def _coarse_targets(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -213,30 +150,23 @@ def cumulative_medians(rows: DataFrame, width: int = COARSE_WIDTH) -> DataFrame:
             out.append((key[0], key[1], int(q_day), int(which), int(values[j])))
         return pd.DataFrame(out, columns=["is_all", "spec", "day", "which", "v"])
 
-    day = F.datediff(batch_day(), F.lit(dt.date(1970, 1, 1)))
-    base = rows.select(
-        "provider_specialty", day.alias("day"), _amount_cents(rows).alias("v"),
-        cleaning.is_missing(F.col("claim_amount"), rows.schema["claim_amount"].dataType).alias("miss"),
-    )
-    present = base.where(~F.col("miss") & F.col("v").isNotNull())
-    per_spec = present.where(F.col("provider_specialty").isNotNull()).select(
-        F.lit(0).alias("is_all"), F.col("provider_specialty").alias("spec"), "day", "v")
-    overall = present.select(F.lit(1).alias("is_all"), F.lit(None).cast("string").alias("spec"), "day", "v")
+    known = amounts.withColumn("day", day_number("batch"))
+    per_spec = known.where(F.col("provider_specialty").isNotNull()).select(
+        F.lit(0).alias("is_all"), F.col("provider_specialty").alias("spec"), "day", "v", "cnt")
+    overall = known.select(F.lit(1).alias("is_all"), F.lit(None).cast("string").alias("spec"), "day", "v", "cnt")
     values = per_spec.unionByName(overall)
-    queries = base.where(F.col("miss")).select(
+    queries = rows.where(is_absent(rows)).select(
         F.when(F.col("provider_specialty").isNull(), 1).otherwise(0).alias("is_all"),
-        F.col("provider_specialty").alias("spec"), "day",
+        F.col("provider_specialty").alias("spec"), day_number(batch_day()).alias("day"),
     ).distinct()
     b = F.floor(F.col("v") / F.lit(width)).cast("long")
-    coarse = values.groupBy("is_all", "spec", "day", b.alias("b")).agg(F.count(F.lit(1)).alias("cnt"))
+    coarse = values.groupBy("is_all", "spec", "day", b.alias("b")).agg(F.sum("cnt").alias("cnt"))
     coarse_in = coarse.withColumn("kind", F.lit(0)).unionByName(
         queries.select("is_all", "spec", "day", F.lit(None).cast("long").alias("b"),
                        F.lit(None).cast("long").alias("cnt"), F.lit(1).alias("kind"))
     )
-    # The targets (at most two per group and day) feed two branches; the
-    # checkpoint keeps the grouped scan from running twice.
-    ensure_checkpoint_dir(rows.sparkSession)
-    targets = coarse_in.groupBy("is_all", "spec").applyInPandas(_coarse_targets, _TARGETS).checkpoint()
+    # The targets (at most two per group and day) feed two branches.
+    targets = stored(coarse_in.groupBy("is_all", "spec").applyInPandas(_coarse_targets, _TARGETS), "median-places")
     wanted = targets.select(
         F.col("is_all").alias("w_all"), F.col("spec").alias("w_spec"), F.col("b").alias("w_b")
     ).distinct()
@@ -244,7 +174,7 @@ def cumulative_medians(rows: DataFrame, width: int = COARSE_WIDTH) -> DataFrame:
     fine = (
         bucketed.join(wanted, (F.col("is_all") == F.col("w_all")) & F.col("spec").eqNullSafe(F.col("w_spec"))
                       & (F.col("b") == F.col("w_b")), "left_semi")
-        .groupBy("is_all", "spec", "b", "day", "v").agg(F.count(F.lit(1)).alias("cnt"))
+        .groupBy("is_all", "spec", "b", "day", "v").agg(F.sum("cnt").alias("cnt"))
     )
     fine_in = fine.select("is_all", "spec", "b", "day", "v", "cnt", F.lit(None).cast("int").alias("which"),
                           F.lit(None).cast("long").alias("r"), F.lit(0).alias("kind")).unionByName(
@@ -257,75 +187,123 @@ def cumulative_medians(rows: DataFrame, width: int = COARSE_WIDTH) -> DataFrame:
     )
 
 
+def cleaned_by_day(rows: DataFrame, medians: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
+    """The cleaning chain on id-checked feed rows, day by day: the latest row per fingerprint and ``batch_date``."""
+    wanted = F.when(is_absent(rows), day_number(batch_day())).otherwise(-1 - F.pmod(F.hash("claim_id"), F.lit(10_000)))
+    medians = medians.select(F.col("spec").alias("_spec"), F.col("day").alias("_day"), "median_cents")
+    found = rows.withColumn("_wanted", wanted).join(
+        medians, (F.col("_wanted") == F.col("_day")) & F.col("provider_specialty").eqNullSafe(F.col("_spec")), "left"
+    )
+    amount = F.when(is_absent(rows), F.col("median_cents") / F.lit(100.0)).otherwise(F.col("claim_amount"))
+    df = cleaning.with_money(found.withColumn("claim_amount", amount).select(rows.columns))
+    df = cleaning.fill_denial_reason(df, cfg)
+    df = cleaning.drop_invalid_date_sequence(cleaning.drop_future_submissions(df, cfg))
+    df = cleaning.with_dedup_hash(cleaning.add_features(cleaning.validate_icd10(df, cfg), cfg))
+    latest = Window.partitionBy("dedup_hash", "batch_date").orderBy(F.col("src_seq").desc())
+    df = df.withColumn("batch_date", batch_day()).withColumn("_rn", F.row_number().over(latest))
+    return df.where("_rn = 1").select(*CLEAN_COLUMNS, "batch_date")
+
+
 def rebuild(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    """The table after processing every batch in order, computed in one distributed pass."""
+    """The table after merging every day in order, computed in one pass and without a store."""
     rows = _typed(raw)
-    medians = cumulative_medians(rows).checkpoint()
-    day = F.datediff(batch_day(), F.lit(dt.date(1970, 1, 1)))
-    miss = cleaning.is_missing(F.col("claim_amount"), rows.schema["claim_amount"].dataType)
-    present = rows.where(~miss)
-    absent = rows.where(miss).withColumns({
-        "_is_all": F.when(F.col("provider_specialty").isNull(), 1).otherwise(0), "_day": day,
-    })
-    filled = absent.join(
-        medians, [absent["_is_all"] == medians["is_all"],
-                  absent["provider_specialty"].eqNullSafe(medians["spec"]), absent["_day"] == medians["day"]],
-        "left",
-    ).select(
-        *[(F.col("median_cents").cast(T.DecimalType(38, 0)) / 100).cast(cleaning.MONEY).alias(c)
-          if c == "claim_amount" else absent[c] for c in rows.columns]
+    medians = stored(cumulative_medians(rows, amount_counts(rows)), "daily-medians")
+    return merged_table.latest_per_hash(cleaned_by_day(rows, medians, cfg)).select(CLEAN_COLUMNS)
+
+
+def merge_days(spark: SparkSession, store: Store, raw: DataFrame, received: dict[dt.date, int], cfg: ClaimsConfig = DEFAULT) -> None:
+    """Merge the feed rows of some days, given with their number of rows, and commit them together."""
+    days = sorted(received)
+    start, end = dt.datetime.combine(days[0], dt.time()), dt.datetime.combine(days[-1] + dt.timedelta(1), dt.time())
+    rows = _typed(raw.where((F.col("received_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("received_at") < F.lit(end).cast("timestamp_ntz")) & batch_day().isin(days)))
+    folder = merged_table.new_folder(store.table)
+    amount_counts(rows).write.parquet(f"{folder}/amounts")
+    fresh = spark.read.schema(AMOUNTS).parquet(f"{folder}/amounts")
+    known = merged_table.read_part(spark, store.table, "amounts", AMOUNTS)
+    medians = stored(cumulative_medians(rows, known.unionByName(fresh)), "daily-medians")
+
+    # A day's row is new to the table, replaces an earlier one, or comes too late.
+    cleaned = cleaned_by_day(rows, medians, cfg)
+    stored_rows = merged_table.read_part(spark, store.table, "rows", CLEAN_CLAIMS).groupBy("dedup_hash").agg(F.max("src_seq").alias("_stored"))
+    earlier = Window.partitionBy("dedup_hash").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest("_stored", F.max("src_seq").over(earlier))
+    change = F.when(before.isNull(), "insert").when(F.col("src_seq") > before, "update")
+    merged = cleaned.join(stored_rows, "dedup_hash", "left").withColumn("change", change).where("change is not null")
+    merged.drop("_stored").write.parquet(f"{folder}/rows")
+
+    written = spark.read.parquet(f"{folder}/rows").groupBy("batch_date", "change").count().collect()
+    changes = {(r["batch_date"], r["change"]): r["count"] for r in written}
+    size = batch_log(spark, store).agg(F.coalesce(F.sum("rows_inserted"), F.lit(0))).first()[0]
+    log = []
+    for day in days:
+        inserted = changes.get((day, "insert"), 0)
+        size += inserted
+        log.append((day, received[day], inserted, changes.get((day, "update"), 0), size))
+    merged_table.commit(spark, store.table, folder, log)
+
+
+def write_audit_rows(spark: SparkSession, store: Store) -> None:
+    """Append the audit rows of merged days that have none yet, in one file."""
+    audit = merged_table.ensure_table(spark, store.audit, AUDIT_LOG)
+    log_id = F.concat(F.lit("merge-"), F.col("batch_date").cast("string"))
+    rows = batch_log(spark, store).select(
+        log_id.alias("log_id"), F.lit("MERGE").alias("operation"), F.lit("claims_clean").alias("table_name"),
+        (F.col("rows_inserted") + F.col("rows_updated")).alias("record_count"), F.lit("SUCCESS").alias("status"),
+        F.format_string("Merged %d received rows", "rows_received").alias("message"), F.current_timestamp().alias("executed_at"),
     )
-    df = cleaning.fill_denial_reason(present.unionByName(filled), cfg)
-    df = cleaning.drop_invalid_date_sequence(cleaning.drop_future_submissions(df, cfg))
-    df = cleaning.add_features(cleaning.validate_icd10(df, cfg), cfg)
-    return cleaning.dedup_keep_last(df).select(CLEAN_COLUMNS)
+    # One row per day, so one file holds them; being renamed into place at once, it appears whole or not at all.
+    stored(rows.join(audit, "log_id", "left_anti"), "audit-rows").coalesce(1).write.mode("append").parquet(store.audit)
 
 
-def backfill(spark: SparkSession, store: Store, raw: DataFrame, through: dt.date,
-             cfg: ClaimsConfig = DEFAULT) -> None:
-    """Build the store as if every batch up to ``through`` had been processed in order.
+def compact(spark: SparkSession, store: Store) -> None:
+    """Write the present rows and amounts as the table's new base."""
+    folder = merged_table.new_folder(store.table)
+    read_clean(spark, store).write.parquet(f"{folder}/rows")
+    amounts = merged_table.read_part(spark, store.table, "amounts", AMOUNTS)
+    amounts.groupBy("provider_specialty", "v").agg(F.max("batch").alias("batch"), F.sum("cnt").alias("cnt")).select(AMOUNTS.names).write.parquet(f"{folder}/amounts")
+    merged_table.commit(spark, store.table, folder, is_base=True)
 
-    Writes the merged table, the histogram snapshot of ``through`` (what the
-    next daily batch starts from), one audit row per covered batch and the
-    batch log entries.
-    """
-    feed = raw.where(batch_day() <= F.lit(through))
-    merge_latest(spark, rebuild(feed, cfg), store.table, CLEAN_COLUMNS)
-    (_histogram(_typed(feed)).withColumn("batch", F.lit(through)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store.histograms))
-    now = dt.datetime.now().replace(microsecond=0)
-    covered = feed.select(batch_day().alias("batch")).groupBy("batch").agg(F.count(F.lit(1)).alias("rows"))
-    run = new_run_id()
-    covered.select(
-        F.concat(F.lit(run + "-"), F.date_format("batch", "yyyyMMdd")).alias("log_id"),
-        F.lit("MERGE").alias("operation"), F.lit("claims_clean").alias("table_name"),
-        F.col("rows").cast("long").alias("record_count"), F.lit("SUCCESS").alias("status"),
-        F.concat(F.lit("Backfilled batch "), F.col("batch").cast("string")).alias("message"),
-        F.lit(now).cast("timestamp").alias("executed_at"),
-    ).write.mode("append").parquet(store.audit)
-    covered.select("batch", F.col("rows").cast("long"), F.lit(run).alias("run_id"),
-                   F.lit(now).cast("timestamp").alias("committed_at")).write.mode("append").parquet(store.log)
-
-
-def catch_up(spark: SparkSession, store: Store, raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> None:
-    """Process, in day order, every batch present in ``raw`` and absent from the batch log."""
-    days = raw.select(batch_day().alias("batch")).distinct()
-    pending = days.join(processed_batches(spark, store).select("batch"), "batch", "left_anti")
-    for (day,) in pending.orderBy("batch").collect():
-        process_batch(spark, store, raw, day, cfg)
-
-
-# Days handled by the daily job in the registered run; earlier days are backfilled.
-DAILY_TAIL = 2
 
+def catch_up(spark: SparkSession, store: Store, raw: DataFrame, through: dt.date | None = None, cfg: ClaimsConfig = DEFAULT) -> list[dt.date]:
+    """Merge every day of ``raw`` (up to ``through``) that the log lacks; returns these days.
 
-def claims_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Maintain the clean table over the folder's feed: backfill, then the last days one by one."""
+    Days are expected to arrive in order: one that turns up late is merged too, with the medians known by its own date.
+    """
+    write_audit_rows(spark, store)
+    days = raw.groupBy(batch_day().alias("batch_date")).agg(F.count(F.lit(1)).alias("n"))
+    if through is not None:
+        days = days.where(F.col("batch_date") <= F.lit(through))
+    waiting = {r["batch_date"]: r["n"] for r in days.join(batch_log(spark, store), "batch_date", "left_anti").collect()}
+    if waiting:
+        merge_days(spark, store, raw, waiting, cfg)
+        write_audit_rows(spark, store)
+    if merged_table.is_compaction_due(spark, store.table):
+        compact(spark, store)
+    return sorted(waiting)
+
+
+def _merged_in_two_runs(spark: SparkSession, folder: str) -> Store:
+    """Merge the folder's feed up to its middle day, then start again and merge the rest."""
     raw = read_feed_parquet(spark, f"{folder}/claim_records.parquet")
-    store = Store(work_path(spark, "incremental", new_run_id()))
-    days = [r[0] for r in raw.select(batch_day()).distinct().orderBy(batch_day().desc())
-            .limit(DAILY_TAIL + 1).collect()]
-    if len(days) > DAILY_TAIL:
-        backfill(spark, store, raw, days[-1])
+    store = Store(scratch_path(spark, "incremental"))
+    middle = raw.agg(F.expr("percentile_approx(received_at, 0.5)").cast("date")).first()[0]
+    catch_up(spark, store, raw, through=middle)
     catch_up(spark, store, raw)
-    return read_kept(spark, store.table, CLEAN_COLUMNS)
+    return store
+
+
+def claims_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the clean table over the folder's feed; returns its rows after the last day."""
+    return read_clean(spark, _merged_in_two_runs(spark, folder))
+
+
+def incremental_batch_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the clean table over the folder's feed; returns the log of each day beside its audit row."""
+    store = _merged_in_two_runs(spark, folder)
+    audit = spark.read.schema(AUDIT_LOG).parquet(store.audit).groupBy(F.to_date(F.substring_index("log_id", "merge-", -1)).alias("batch_date")).agg(
+        F.count(F.lit(1)).alias("audit_rows"), F.max("record_count").alias("audit_record_count"), F.max("status").alias("audit_status")
+    )
+    return batch_log(spark, store).join(audit, "batch_date", "left").select(
+        "batch_date", "rows_received", "rows_inserted", "rows_updated", "table_rows",
+        F.coalesce("audit_rows", F.lit(0)).cast("long").alias("audit_rows"), "audit_record_count", "audit_status",
+    )

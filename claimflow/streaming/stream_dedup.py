@@ -1,89 +1,36 @@
-"""The claim feed as a Structured Streaming source, deduplicated into a table in place.
+"""The claim feed as a Structured Streaming source, deduplicated into a table.
 
 Each micro-batch of newly arrived feed files is reduced to its latest record
-per duplicate fingerprint and merged into the kept-rows table: a stored row is
-replaced only by a record with a greater ``src_seq``. The merge is idempotent,
-so a micro-batch replayed after a restart (``foreachBatch`` is at-least-once)
-changes nothing, and the stream's checkpoint makes a restart resume where it
-stopped. No record is ever dropped for arriving late: there is no watermark,
-because the table itself - not the streaming state store - holds what has been
-seen. The fingerprint includes the service date, so every record of one
-fingerprint lives in the same service-month partition; a micro-batch rewrites
-only the months it touches (recent months, plus the few months of late
-records), not the whole table.
+per duplicate fingerprint and added to the kept-rows table, where readers see
+the record with the greatest ``src_seq``. A micro-batch replayed after a
+restart (``foreachBatch`` is at-least-once) therefore changes nothing, and the
+stream's checkpoint makes a restart resume where it stopped. No record is ever
+dropped for arriving late: there is no watermark, because the table itself -
+not the streaming state store - holds what has been seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from claimflow.operators.cleaning import conform_feed, with_dedup_hash
 from claimflow.schemas import RAW_CLAIMS
-from claimflow.session import ensure_checkpoint_dir
+from claimflow.streaming import merged_table
 
-KEPT_COLUMNS = [f.name for f in RAW_CLAIMS.fields] + ["dedup_hash"]
-PARTITION = "service_month"
+KEPT_CLAIMS = T.StructType([*RAW_CLAIMS.fields, T.StructField("dedup_hash", T.StringType())])
+KEPT_COLUMNS = KEPT_CLAIMS.names
 
 
-def latest_per_hash(df: DataFrame) -> DataFrame:
-    """Latest record (greatest ``src_seq``) per fingerprint; copies share a ``src_seq``."""
-    w = Window.partitionBy("dedup_hash").orderBy(F.col("src_seq").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def merge_latest(spark: SparkSession, updates: DataFrame, table: str) -> None:
+    """Add feed records with their fingerprints to the kept rows; the greater ``src_seq`` wins."""
+    merged_table.append(spark, table, updates.select(KEPT_COLUMNS))
+    if merged_table.is_compaction_due(spark, table):
+        merged_table.compact(spark, table, KEPT_CLAIMS)
 
 
-def _service_month() -> F.Column:
-    return F.date_format("service_date", "yyyy-MM")
-
-
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None) -> DataFrame:
-    """The Parquet table at ``path`` read with ``schema``; created empty when it does not exist yet.
-
-    The empty write uses mode ``ignore``, which leaves an existing table
-    untouched, so no existence check (and no failing read) is needed.
-    """
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
-def merge_latest(spark: SparkSession, updates: DataFrame, table: str,
-                 columns: list[str] | None = None) -> int:
-    """Upsert ``updates`` into ``table`` by fingerprint: the greater ``src_seq`` wins.
-
-    Only the service-month partitions present in ``updates`` are read and
-    rewritten, with dynamic partition overwrite. The merged partitions are
-    checkpointed first so the overwrite never reads the files it replaces.
-    The touched months (bounded by the calendar) are the only thing brought
-    to the driver. Returns the number of fingerprints in ``updates``.
-    """
-    columns = columns or KEPT_COLUMNS
-    seen = Observation()
-    updates = (
-        latest_per_hash(updates.select(columns))
-        .observe(seen, F.count(F.lit(1)).alias("rows"))
-        .withColumn(PARTITION, _service_month())
-    )
-    stored = ensure_table(spark, table, updates.schema, PARTITION)
-    months = [r[0] for r in updates.select(PARTITION).distinct().collect()]
-    known = [m for m in months if m is not None]
-    touched = F.col(PARTITION).isin(known) if known else F.lit(False)
-    if len(known) < len(months):
-        touched = touched | F.col(PARTITION).isNull()
-    old = stored.where(touched).select(updates.columns)
-    merged = latest_per_hash(old.unionByName(updates))
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(table))
-    return int(seen.get["rows"])
-
-
-def read_kept(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
-    return spark.read.parquet(table).select(columns or KEPT_COLUMNS)
+def read_kept(spark: SparkSession, table: str) -> DataFrame:
+    return merged_table.read(spark, table, KEPT_CLAIMS)
 
 
 def start(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1,

@@ -7,8 +7,10 @@ import os
 import statistics
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from claimflow.operators import cleaning
-from claimflow.streaming import incremental, stream_dedup
+from claimflow.streaming import incremental, merged_table, stream_dedup
 from compare import diff, rows_of_spark
 from rows import claim, feed
 
@@ -96,31 +98,64 @@ def test_rebuild_uses_cumulative_medians(spark):
         assert got[seq] == amount
 
 
-def test_daily_batches_equal_rebuild_and_restart_is_harmless(spark, scratch):
-    rows = incremental_rows()
-    raw = feed(spark, rows)
-    store = incremental.Store(os.path.join(scratch, "store"))
-    incremental.catch_up(spark, store, raw)
-    assert incremental.process_batch(spark, store, raw, at(2).date()) is False
-    daily = incremental.read_kept(spark, store.table, incremental.CLEAN_COLUMNS)
-    want = incremental.rebuild(raw)
+def same_rows(a, b):
     cols = incremental.CLEAN_COLUMNS
-    assert diff(rows_of_spark(daily, cols), rows_of_spark(want, cols)) == ([], [])
-    assert incremental.processed_batches(spark, store).count() == 4
-    audit = spark.read.parquet(store.audit)
-    assert audit.count() == 4
+    return diff(rows_of_spark(a, cols), rows_of_spark(b, cols)) == ([], [])
 
 
-def test_backfill_then_daily_equals_rebuild(spark, scratch):
-    rows = incremental_rows()
-    raw = feed(spark, rows)
+def test_daily_runs_equal_rebuild_and_rerunning_is_harmless(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merged_table, "MOST_FOLDERS", 2)
+    raw = feed(spark, incremental_rows())
     store = incremental.Store(os.path.join(scratch, "store"))
-    incremental.backfill(spark, store, raw, at(1).date())
+    for d in range(4):
+        assert incremental.catch_up(spark, store, raw, through=at(d).date()) == [at(d).date()]
+    assert incremental.catch_up(spark, store, raw) == []
+    assert same_rows(incremental.read_clean(spark, store), incremental.rebuild(raw))
+    assert len(merged_table.live_folders(spark, store.table)) <= 3
+    assert incremental.batch_log(spark, store).count() == 4
+    assert spark.read.parquet(store.audit).count() == 4
+
+
+def test_log_counts_each_day_alike_however_days_are_merged(spark, scratch):
+    key = dict(patient_id="P1", claim_amount=5.0)
+    rows = [
+        claim(src_seq=1, received_at=at(0), **key), claim(src_seq=2, received_at=at(0), **key), claim(src_seq=9, received_at=at(1), **key),
+        claim(src_seq=3, received_at=at(2), **key), claim(src_seq=4, received_at=at(2), patient_id="P2"),
+        claim(src_seq=5, received_at=at(3), claim_id=None), claim(src_seq=10, received_at=at(4), **key),
+    ]
+    expected = [(1, 0, 1), (0, 1, 1), (1, 0, 2), (0, 0, 2), (0, 1, 2)]
+    for name, stops in {"once": [None], "daily": [at(d).date() for d in range(5)], "twice": [at(1).date(), None]}.items():
+        store = incremental.Store(os.path.join(scratch, name))
+        for stop in stops:
+            incremental.catch_up(spark, store, feed(spark, rows), through=stop)
+        log = incremental.batch_log(spark, store).orderBy("batch_date").collect()
+        assert [tuple(r)[2:] for r in log] == expected and [r["rows_received"] for r in log] == [2, 1, 2, 1, 1]
+        audit = spark.read.parquet(store.audit).orderBy("log_id").collect()
+        assert [r["record_count"] for r in audit] == [a + b for a, b, _ in expected]
+
+
+@pytest.mark.parametrize("step", ["amount_counts", "cumulative_medians", "cleaned_by_day", "commit", "write_audit_rows"])
+def test_a_run_stopped_at_any_step_is_made_good_by_the_next(spark, scratch, monkeypatch, step):
+    raw = feed(spark, incremental_rows())
+    store = incremental.Store(os.path.join(scratch, "store"))
+    incremental.catch_up(spark, store, raw, through=at(1).date())
+    owner = merged_table if step == "commit" else incremental
+    real, calls = getattr(owner, step), []
+
+    def stop(*args, **kwargs):
+        calls.append(step)
+        if step == "write_audit_rows" and len(calls) == 1:
+            return real(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(owner, step, stop)
+        incremental.catch_up(spark, store, raw)
     incremental.catch_up(spark, store, raw)
-    got = incremental.read_kept(spark, store.table, incremental.CLEAN_COLUMNS)
-    want = incremental.rebuild(raw)
-    cols = incremental.CLEAN_COLUMNS
-    assert diff(rows_of_spark(got, cols), rows_of_spark(want, cols)) == ([], [])
+    assert same_rows(incremental.read_clean(spark, store), incremental.rebuild(raw))
+    days = [at(d).date() for d in range(4)]
+    assert sorted(r["batch_date"] for r in incremental.batch_log(spark, store).collect()) == days
+    assert sorted(r["log_id"] for r in spark.read.parquet(store.audit).collect()) == [f"merge-{d}" for d in days]
 
 
 def test_rows_without_imputation_match_clean_claims(spark):
