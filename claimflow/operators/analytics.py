@@ -20,9 +20,9 @@ from claimflow.functions.numeric import (
     scaled_ratio,
 )
 from claimflow.operators.ranking import (
-    ntile_from_positions, order_key, positions, rank_by, rank_from_positions,
+    ntile_from_positions, order_key, positions, rank_by, rank_from_positions, running_totals,
 )
-from claimflow.session import ensure_checkpoint_dir
+from claimflow.session import stored
 
 DOUBLE = T.DoubleType()
 
@@ -132,12 +132,11 @@ def provider_ranking(clean: DataFrame, providers: DataFrame) -> DataFrame:
         (F.col("_denied") / t).alias("_denial_rate"),
     )
     # The provider-grain table is small but feeds several range-partitioned
-    # passes; a reliable checkpoint keeps them from re-running the fact scan.
-    ensure_checkpoint_dir(base.sparkSession)
-    base = base.checkpoint()
+    # passes; storing it keeps them from re-running the fact scan.
+    base = stored(base, "providers")
     by_tat = positions(base, [order_key("avg_tat_days"), F.col("provider_id").asc()])
     by_tat = ntile_from_positions(rank_from_positions(by_tat, "avg_tat_days", "tat_rank_best"), 4, "tat_quartile")
-    by_tat = by_tat.drop("_pos", "_n").checkpoint()
+    by_tat = stored(by_tat.drop("_pos", "_n"), "providers-by-turnaround")
     tiled = rank_by(by_tat, "_denial_rate", "provider_id", "denial_rank_best")
     return tiled.select(
         "provider_id", "provider_name", "specialty", "state", "total_claims", "avg_tat_days",
@@ -146,22 +145,21 @@ def provider_ranking(clean: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def denial_impact(clean: DataFrame) -> DataFrame:
-    """Denied amount per reason with a running total in descending amount order."""
+    """Denied amount per reason with a running total in descending amount order, spread over all tasks."""
     rows = clean.where(_status("Denied") & F.col("denial_reason").isNotNull())
     agg = rows.groupBy("denial_reason").agg(
         F.count(F.lit(1)).alias("denial_count"),
         F.sum("claim_amount").alias("_total"),
         mean_money("claim_amount").alias("avg_denied_amount"),
     )
-    running = Window.orderBy(F.col("_total").desc_nulls_first(), F.col("denial_reason")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return agg.withColumn("_all", F.sum("denial_count").over(Window.partitionBy())).select(
+    agg = running_totals(agg, [F.col("_total").desc_nulls_first(), F.col("denial_reason")], {"_running": "_total"})
+    everything = agg.agg(F.coalesce(F.sum("denial_count"), F.lit(0))).first()[0]
+    return agg.select(
         "denial_reason", "denial_count",
-        pct("denial_count", "_all").alias("pct_of_denials"),
+        pct("denial_count", F.lit(everything)).alias("pct_of_denials"),
         F.col("_total").cast(DOUBLE).alias("total_denied_amount"),
         "avg_denied_amount",
-        F.sum("_total").over(running).cast(DOUBLE).alias("cumulative_denied_amount"),
+        F.col("_running").cast(DOUBLE).alias("cumulative_denied_amount"),
     )
 
 
@@ -271,9 +269,8 @@ def payer_scorecard(clean: DataFrame, payers: DataFrame) -> DataFrame:
         pct("_denied", t).alias("denial_rate_pct"),
         (F.col("_approved") / t).alias("_approval_rate"),
     )
-    ensure_checkpoint_dir(base.sparkSession)
-    base = base.checkpoint()
-    ranked = rank_by(base, "avg_tat_days", "payer_id", "_tat_rank").checkpoint()
+    base = stored(base, "payers")
+    ranked = stored(rank_by(base, "avg_tat_days", "payer_id", "_tat_rank"), "payers-by-turnaround")
     ranked = rank_by(ranked, "_approval_rate", "payer_id", "_appr_rank", descending=True)
     score = ratio(F.col("_tat_rank") + F.col("_appr_rank"), F.lit(2), 1)
     return ranked.select(
@@ -336,6 +333,8 @@ def resubmission_success(clean: DataFrame) -> DataFrame:
         F.col("patient_id").isNotNull() & F.col("provider_id").isNotNull()
         & F.col("icd10_code").isNotNull() & F.col("submission_date").isNotNull()
     )
+    columns = [*key, "submission_date", "status", "approved_amount", "claim_id", "denial_reason"]
+    present = stored(present.select(columns), "dated-claims")  # read three times below
     later = present.where(F.col("status").isin("Approved", "Pending", "Denied"))
     approved = _status("Approved")
     by_date = later.groupBy(*key, "submission_date").agg(

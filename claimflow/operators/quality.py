@@ -114,18 +114,42 @@ PRIMARY_KEYS = (
 UNIQUE_COLUMNS = (("providers", "npi_number"), ("diagnosis_codes", "icd10_code"))
 
 
+def _tagged(tables: dict[str, DataFrame], uses: list[tuple[str, str, int, bool]]) -> DataFrame:
+    """The non-null values of some columns, counted in one grouped pass that reads each table once.
+
+    ``uses`` lists table, column, the number of the constraint that needs it, and whether it is the side that others
+    refer to. Returns ``check``, ``value`` (as text), ``n`` rows on the referring side and ``is_parent``. Counting starts
+    before the shuffle, so a value that very many rows share stays cheap.
+    """
+    parts = []
+    for table in dict.fromkeys(u[0] for u in uses):
+        found = F.array(*[
+            F.struct(F.lit(k).alias("check"), F.col(c).cast("string").alias("value"), F.lit(int(not parent)).alias("n"), F.lit(parent).alias("is_parent"))
+            for t, c, k, parent in uses if t == table
+        ])
+        parts.append(tables[table].select(F.inline(found)).where(F.col("value").isNotNull()))
+    return _union(parts).groupBy("check", "value").agg(F.sum("n").alias("n"), F.max("is_parent").alias("is_parent"))
+
+
+def _violations(counts: DataFrame, wrong: Column, labels: list[dict[str, str]], last: str) -> DataFrame:
+    """One row per constraint, in the order of ``labels``, with the sum of ``wrong`` over its values."""
+    sums = counts.agg(*[F.coalesce(F.sum(F.when(F.col("check") == k, wrong)), F.lit(0)).cast("long").alias(f"_{k}") for k in range(len(labels))])
+    rows = F.array(*[
+        F.struct(
+            F.lit(x["table_name"]).alias("table_name"), F.lit(x["column_name"]).alias("column_name"), F.col(f"_{k}").alias("violations"),
+            _status(F.col(f"_{k}")).alias("status"), F.lit(x[last]).alias(last),
+        )
+        for k, x in enumerate(labels)
+    ])
+    return sums.select(F.inline(rows))
+
+
 def key_uniqueness_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Repeated values per key column: non-null values minus distinct non-null values."""
     checks = [(t, c, "PRIMARY KEY") for t, c in PRIMARY_KEYS] + [(t, c, "UNIQUE") for t, c in UNIQUE_COLUMNS]
-    parts = []
-    for table, column, kind in checks:
-        c = F.col(column)
-        agg = tables[table].agg((F.count(c) - F.count_distinct(c)).alias("violations"))
-        parts.append(agg.select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations",
-            _status(F.col("violations")).alias("status"), F.lit(kind).alias("constraint"),
-        ))
-    return _union(parts)
+    counts = _tagged(tables, [(t, c, k, False) for k, (t, c, _) in enumerate(checks)])
+    labels = [{"table_name": t, "column_name": c, "constraint": kind} for t, c, kind in checks]
+    return _violations(counts, F.col("n") - 1, labels, "constraint")
 
 
 FOREIGN_KEYS = (
@@ -139,20 +163,10 @@ FOREIGN_KEYS = (
 
 def foreign_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-null reference matches no parent value exactly."""
-    parts = []
-    for child, ccol, parent, pcol in FOREIGN_KEYS:
-        refs = (
-            tables[child].where(F.col(ccol).isNotNull())
-            .groupBy(F.col(ccol).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-        )
-        keys = tables[parent].select(F.col(pcol).alias("_ref")).where(F.col("_ref").isNotNull())
-        dangling = refs.join(keys, "_ref", "left_anti")
-        agg = dangling.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
-        parts.append(agg.select(
-            F.lit(child).alias("table_name"), F.lit(ccol).alias("column_name"), "violations",
-            _status(F.col("violations")).alias("status"), F.lit(f"{parent}.{pcol}").alias("parent"),
-        ))
-    return _union(parts)
+    uses = [(child, ccol, k, False) for k, (child, ccol, _, _) in enumerate(FOREIGN_KEYS)]
+    uses += [(parent, pcol, k, True) for k, (_, _, parent, pcol) in enumerate(FOREIGN_KEYS)]
+    labels = [{"table_name": c, "column_name": ccol, "parent": f"{p}.{pcol}"} for c, ccol, p, pcol in FOREIGN_KEYS]
+    return _violations(_tagged(tables, uses), F.when(~F.col("is_parent"), F.col("n")), labels, "parent")
 
 
 NOT_NULL = (
@@ -162,13 +176,16 @@ NOT_NULL = (
 
 
 def not_null_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Missing values per required column; one scan per table."""
     parts = []
-    for table, column in NOT_NULL:
-        agg = tables[table].agg(F.count_if(F.col(column).isNull()).alias("violations"))
-        parts.append(agg.select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations",
-            _status(F.col("violations")).alias("status"),
-        ))
+    for table in dict.fromkeys(t for t, _ in NOT_NULL):
+        columns = [c for t, c in NOT_NULL if t == table]
+        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        rows = F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("violations"), _status(F.col(c)).alias("status"))
+            for c in columns
+        ])
+        parts.append(counts.select(F.inline(rows)))
     return _union(parts)
 
 

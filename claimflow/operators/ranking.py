@@ -7,7 +7,7 @@ in a distributed way instead:
 1. range-partition the rows on the sort key (equal keys share a partition);
 2. sort within each partition and take each row's local position from
    ``monotonically_increasing_id`` (partition id in the high bits, row index
-   in the low bits), and checkpoint this: range boundaries come from a random
+   in the low bits), and store this: range boundaries come from a random
    sample, so sizes and positions must be read from one and the same split;
 3. add the number of rows in all earlier partitions, from a table with one row
    per partition (a size bounded by the partition count, so it is broadcast).
@@ -21,7 +21,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.session import ensure_checkpoint_dir
+from claimflow.session import stored
+
+
+def _ranged(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` sorted over all partitions and stored, with each row's ``_part`` and place ``_local`` in it."""
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ranged = ranged.withColumns(
+        {"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
+    )
+    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return stored(ranged.withColumn("_local", local).drop("_mid"), "ranged-rows")
 
 
 def positions(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
@@ -30,17 +41,7 @@ def positions(df: DataFrame, order: list[Column], partitions: int | None = None)
     ``order`` must be a total order (end it with a unique column) for the
     positions to be deterministic.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumns(
-        {"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
-    )
-    ranged = ranged.withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    )
-    ensure_checkpoint_dir(spark)
-    ranged = ranged.drop("_mid").checkpoint()
+    ranged = _ranged(df, order, partitions)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_part")
     offsets = sizes.select(
@@ -52,6 +53,27 @@ def positions(df: DataFrame, order: list[Column], partitions: int | None = None)
     return out.withColumn("_pos", F.col("_off") + F.col("_local")).drop("_part", "_local", "_off")
 
 
+def running_totals(df: DataFrame, order: list[Column], totals: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """Add running sums over the whole frame in ``order``: ``totals`` maps new names to the columns they add up.
+
+    Null values add nothing. Each partition sums its own rows; the sums of all
+    earlier partitions, one row per partition, are added to them.
+    """
+    ranged = _ranged(df, order, partitions)
+    so_far = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    inside = ranged.withColumns({name: F.sum(c).over(so_far) for name, c in totals.items()})
+    sums = ranged.groupBy("_part").agg(*(F.sum(c).alias(f"_sum_{name}") for name, c in totals.items()))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", *(F.sum(f"_sum_{name}").over(earlier).alias(f"_off_{name}") for name in totals))
+    found = inside.join(F.broadcast(offsets), "_part")
+
+    def both(name: str) -> Column:
+        own, before = F.col(name), F.col(f"_off_{name}")
+        return F.coalesce(own + before, own, before).alias(name)
+
+    return found.select(*df.columns, *map(both, totals))
+
+
 def rank_from_positions(pos: DataFrame, key: str, name: str) -> DataFrame:
     """SQL ``rank()``: one plus the first position among rows with an equal ``key`` (nulls equal)."""
     first = pos.groupBy(key).agg(F.min("_pos").alias("_first"))

@@ -17,6 +17,8 @@ from claimflow.config import DEFAULT, ClaimsConfig
 from claimflow.functions.numeric import (
     cents, count_where, mean_int, mean_money, money_total, pct, ratio, scaled_ratio,
 )
+from claimflow.operators.ranking import running_totals
+from claimflow.session import stored
 
 DOUBLE = T.DoubleType()
 
@@ -145,7 +147,7 @@ def denial_analysis(clean: DataFrame) -> DataFrame:
     ``cumulative_pct`` runs over reasons in ascending text order (as the
     report has always shown it); ``pareto_cumulative_pct`` runs in order of
     count descending. Both sum the rounded shares, kept as exact hundredths.
-    The windows run over one row per reason.
+    Reasons are free text, so the running sums are spread over all tasks.
     """
     denied = clean.where(_status("Denied"))
     agg = _keys_present(denied, ["denial_reason"]).groupBy("denial_reason").agg(
@@ -153,19 +155,16 @@ def denial_analysis(clean: DataFrame) -> DataFrame:
         money_total("claim_amount").alias("total_amount"),
         mean_money("claim_amount").alias("avg_amount"),
     )
-    all_rows = Window.partitionBy()
-    agg = agg.withColumn("_all", F.sum("denial_count").over(all_rows))
-    hundredths = scaled_ratio(F.col("denial_count") * 100, "_all", 2)
-    agg = agg.withColumn("_h", hundredths)
-    alpha = Window.orderBy("denial_reason").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_count = Window.orderBy(F.col("denial_count").desc(), F.col("denial_reason")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    agg = stored(agg, "denial-reasons")
+    total = agg.agg(F.coalesce(F.sum("denial_count"), F.lit(0))).first()[0]
+    agg = agg.withColumn("_h", scaled_ratio(F.col("denial_count") * 100, F.lit(total), 2))
+    agg = running_totals(agg, [F.col("denial_reason")], {"_alpha": "_h"})
+    agg = running_totals(agg, [F.col("denial_count").desc(), F.col("denial_reason")], {"_by_count": "_h"})
     return agg.select(
         "denial_reason", "denial_count", "total_amount", "avg_amount",
         (F.col("_h") / 100.0).alias("pct_of_denials"),
-        (F.sum("_h").over(alpha) / 100.0).alias("cumulative_pct"),
-        (F.sum("_h").over(by_count) / 100.0).alias("pareto_cumulative_pct"),
+        (F.col("_alpha") / 100.0).alias("cumulative_pct"),
+        (F.col("_by_count") / 100.0).alias("pareto_cumulative_pct"),
     )
 
 
@@ -177,13 +176,8 @@ def denial_pareto(analysis: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame
         (F.col("cumulative_pct") <= limit).alias("in_pareto"),
         (F.col("pareto_cumulative_pct") <= limit).alias("in_pareto_by_count"),
     )
-    w = Window.partitionBy()
-    return marked.withColumns(
-        {
-            "pareto_reasons": F.count_if("in_pareto").over(w),
-            "pareto_reasons_by_count": F.count_if("in_pareto_by_count").over(w),
-        }
-    )
+    found = marked.agg(F.count_if("in_pareto"), F.count_if("in_pareto_by_count")).first()
+    return marked.withColumns({"pareto_reasons": F.lit(found[0]).cast("long"), "pareto_reasons_by_count": F.lit(found[1]).cast("long")})
 
 
 def errors_by_provider(clean: DataFrame) -> DataFrame:
@@ -336,3 +330,23 @@ FLAT_REPORTS = {
     "financial_leakage": underpaid_by_payer,
     "pending_risk": pending_risk,
 }
+
+#: The order of each report's rows: a measure that comes first in descending order, then the key columns.
+REPORT_ORDER = {
+    "provider_performance": ("avg_tat_days", ["provider_id", "provider_name", "provider_specialty"]),
+    "payer_performance": ("avg_tat_days", ["payer_id", "payer_name", "payer_type"]),
+    "diagnosis_performance": ("avg_tat_days", ["diagnosis_category"]),
+    "denial_analysis": ("denial_count", ["denial_reason"]),
+    "errors_by_provider": ("error_count", ["provider_name", "provider_specialty"]),
+    "denial_trend": (None, ["year_month"]),
+    "tat_matrix": (None, ["claim_type", "status"]),
+    "monthly_tat": (None, ["year_month"]),
+    "sla_compliance": (None, ["claim_type"]),
+    "financial_leakage": ("total_gap", ["payer_name"]),
+    "pending_risk": (None, ["claim_risk_tier"]),
+}
+
+
+def report_order(stem: str) -> list[Column]:
+    measure, keys = REPORT_ORDER[stem]
+    return ([F.col(measure).desc_nulls_last()] if measure else []) + [F.col(k).asc() for k in keys]

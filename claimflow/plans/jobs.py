@@ -14,9 +14,9 @@ keep outputs in a folder derived from the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from claimflow.config import DEFAULT, ClaimsConfig
 from claimflow.operators import cleaning, dashboard, quality, quarantine, reports
 from claimflow.schemas import CLAIMS_FACT, PATIENTS
-from claimflow.session import ensure_checkpoint_dir, new_run_id, work_path
+from claimflow.session import deployment_path, new_run_id, stored
 from claimflow.sources import sinks
 from claimflow.sources.claims import read_feed_parquet
 
@@ -187,27 +187,39 @@ def write_star(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
     }
 
 
+def write_reports(clean: DataFrame, out: str) -> dict[str, int]:
+    """Write the eleven flat reports as headed CSV files, each in its own order; file names with their data rows."""
+    return {
+        f"pbi_{stem}.csv": sinks.write_report_csv(report(clean), f"{out}/pbi_{stem}.csv", reports.report_order(stem))
+        for stem, report in reports.FLAT_REPORTS.items()
+    }
+
+
+def write_dashboard(clean: DataFrame, out: str) -> dict[str, int]:
+    """Replace the tables behind the dashboard: its six datasets and the headline KPIs, with their rows."""
+    tables = {name: make(clean) for name, make in dashboard.DASHBOARD.items()} | {"headline_kpis": reports.headline_kpis(clean)}
+    return {name: sinks.write_counted(df, lambda d, n=name: d.write.mode("overwrite").parquet(f"{out}/{n}")) for name, df in tables.items()}
+
+
 def run_analysis(spark: SparkSession, clean_path: str, out: str, cfg: ClaimsConfig = DEFAULT) -> dict:
     """Load the clean table once and write every report, dashboard dataset and export.
 
     The table is persisted for the many small aggregations that follow (each
     a scan, a partial aggregate and a tiny shuffle); it is released at the end.
-    Returns file names with row counts and the headline KPI row.
+    Returns file names with row counts.
     """
     clean = sinks.read_clean_table(spark, clean_path).persist()
     try:
-        files = {}
-        for stem, report in reports.FLAT_REPORTS.items():
-            files[f"pbi_{stem}.csv"] = sinks.write_report_csv(report(clean), f"{out}/exports/pbi_{stem}.csv")
+        files = write_reports(clean, f"{out}/exports")
         files["pbi_master_claims.csv"] = sinks.write_master_csv(clean, f"{out}/exports/pbi_master_claims.csv")
         extra = {
             "denial_pareto": reports.denial_pareto(reports.denial_analysis(clean), cfg),
             "tat_distribution": reports.tat_distribution(clean),
             "leakage_summary": reports.leakage_summary(clean, cfg),
         }
-        for name, df in {**extra, **{k: f(clean) for k, f in dashboard.DASHBOARD.items()}}.items():
+        for name, df in extra.items():
             df.write.mode("overwrite").parquet(f"{out}/datasets/{name}")
-        reports.headline_kpis(clean).write.mode("overwrite").parquet(f"{out}/kpis")
+        write_dashboard(clean, f"{out}/datasets")
     finally:
         clean.unpersist()
     return files
@@ -215,13 +227,8 @@ def run_analysis(spark: SparkSession, clean_path: str, out: str, cfg: ClaimsConf
 
 # Runnable jobs over a folder of tables.
 
-def _deployment(spark: SparkSession, job: str, folder: str) -> str:
-    digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    return work_path(spark, job, digest)
-
-
 def _etl_paths(spark: SparkSession, job: str, folder: str) -> EtlPaths:
-    return EtlPaths(_deployment(spark, job, folder))
+    return EtlPaths(deployment_path(spark, job, folder))
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +269,7 @@ def clean_table_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_flags_load(spark: SparkSession, folder: str) -> DataFrame:
     """Write the error flags of the folder's clean claims; returns them as written."""
-    root = _deployment(spark, "error_flags_load", folder)
+    root = deployment_path(spark, "error_flags_load", folder)
     flags = sinks.error_flags(cleaning.clean_claims(_raw(spark, folder)), dt.datetime.now().replace(microsecond=0))
     sinks.write_error_flags(flags, f"{root}/claim_error_flags")
     return sinks.read_error_flags(spark, f"{root}/claim_error_flags")
@@ -270,7 +277,7 @@ def error_flags_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def claims_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the quarantine table with the feed rows that cleaning drops; returns it as written."""
-    path = f"{_deployment(spark, 'claims_quarantine', folder)}/claims_quarantine"
+    path = f"{deployment_path(spark, 'claims_quarantine', folder)}/claims_quarantine"
     rejected = quarantine.quarantined_claims(_raw(spark, folder))
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.schema(rejected.schema).parquet(path)
@@ -278,31 +285,43 @@ def claims_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the star schema of the folder's clean claims; returns the fact as written."""
-    root = _deployment(spark, "star_schema_build", folder)
-    write_star(build_star(cleaning.clean_claims(_raw(spark, folder))), root)
+    root = deployment_path(spark, "star_schema_build", folder)
+    write_star(build_star(_stored_clean(spark, folder)), root)
     return spark.read.schema(CLAIMS_FACT).parquet(f"{root}/claims")
 
 
-def _materialized_clean(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return cleaning.clean_claims(_raw(spark, folder)).checkpoint()
+def _stored_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return stored(cleaning.clean_claims(_raw(spark, folder)), "clean-claims")
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the eleven flat reports as headed CSV files; one row per file with its data rows."""
-    root = _deployment(spark, "report_csv_export", folder)
-    clean = _materialized_clean(spark, folder)
-    counts = [
-        (f"pbi_{stem}.csv", sinks.write_report_csv(report(clean), f"{root}/pbi_{stem}.csv"))
-        for stem, report in reports.FLAT_REPORTS.items()
-    ]
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(counts, schema)
+    counts = write_reports(_stored_clean(spark, folder), deployment_path(spark, "report_csv_export", folder))
+    return spark.createDataFrame(list(counts.items()), "file_name string, row_count long")
+
+
+def analysis_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the reports and the master export, then read each file back: header, records and the first record's keys."""
+    root = deployment_path(spark, "analysis_report_files", folder)
+    clean = _stored_clean(spark, folder)
+    keys = {f"pbi_{stem}.csv": reports.REPORT_ORDER[stem][1] for stem in reports.FLAT_REPORTS} | {"pbi_master_claims.csv": []}
+    write_reports(clean, root)
+    sinks.write_master_csv(clean, f"{root}/pbi_master_claims.csv")
+    found = [sinks.describe_csv(spark, f"{root}/{name}", own).withColumn("file_name", F.lit(name)) for name, own in keys.items()]
+    return reduce(DataFrame.unionByName, found).select("file_name", "column_names", "row_count", "first_key")
+
+
+def dashboard_datasets_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dashboard's tables from one state of the clean claims; one row per table with the rows it holds."""
+    root = deployment_path(spark, "dashboard_datasets_export", folder)
+    tables = write_dashboard(_stored_clean(spark, folder), root)
+    counts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count")).withColumn("dataset_name", F.lit(name)) for name in tables]
+    return reduce(DataFrame.unionByName, counts).select("dataset_name", "row_count")
 
 
 def master_claims_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the master export; returns it read back from the CSV parts with its declared types."""
-    root = _deployment(spark, "master_claims_export", folder)
+    root = deployment_path(spark, "master_claims_export", folder)
     clean = cleaning.clean_claims(_raw(spark, folder))
     path = f"{root}/pbi_master_claims.csv"
     sinks.write_master_csv(clean, path)
@@ -316,4 +335,4 @@ def claims_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     run_etl(spark, _raw(spark, folder), paths)
     out = f"{paths.root}/analysis"
     run_analysis(spark, paths.clean, out)
-    return spark.read.parquet(f"{out}/kpis")
+    return spark.read.parquet(f"{out}/datasets/headline_kpis")

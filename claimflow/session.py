@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -41,6 +42,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "claimflow", *parts])
 
 
+def deployment_path(spark: SparkSession, job: str, folder: str) -> str:
+    """Where ``job`` keeps its outputs for one folder of tables; the same in every run, so that reruns replace them."""
+    return work_path(spark, job, hashlib.sha1(folder.encode()).hexdigest()[:12])
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def _headers(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...]
     names = {t: next(csv.reader([t.removeprefix("\ufeff")]), []) for t in texts}
     found: dict[tuple[str, ...], list[str]] = {}
     for row in first.toLocalIterator():
-        found.setdefault(tuple(names[row["line"]]), []).append(row["file"])
+        found.setdefault(tuple(names[row["line"]]), []).append(unquote(row["file"]))
     return found
 
 
@@ -77,7 +78,8 @@ def read_feed_csv(spark: SparkSession, path: str | list[str], cfg: ClaimsConfig
     differently; a required column missing from any file fails the read.
     Columns are read as text and typed with ``try_`` conversions, so a bad
     value becomes null instead of failing the job. Extra columns are ignored,
-    and quoted values may hold line breaks.
+    and quoted values may hold line breaks. Because of these, one task parses
+    each file, so a large feed should arrive as many files.
     """
     parts = []
     for header, files in sorted(_headers(spark, path).items()):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.schemas import AUDIT_LOG, CLEAN_CLAIMS, ERROR_FLAGS, conform
@@ -76,15 +76,40 @@ def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(AUDIT_LOG).parquet(path)
 
 
-def write_report_csv(df: DataFrame, path: str) -> int:
-    """One headed CSV file (the frame is an aggregated report); replaces ``path``."""
+def write_report_csv(df: DataFrame, path: str, order: list[Column] | None = None) -> int:
+    """One headed CSV file with the rows in ``order`` (the frame is an aggregated report); replaces ``path``."""
     def write(d: DataFrame) -> None:
         # An exchange, unlike coalesce, leaves the report's own steps parallel.
-        d.repartition(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+        one = d.repartition(1)
+        one = one.sortWithinPartitions(*order) if order else one
+        one.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
     return write_counted(df, write)
 
 
+def write_in_order(df: DataFrame, path: str, order: list[Column]) -> int:
+    """Replace the table at ``path``; its files, by name, hold the rows in ``order``.
+
+    Rows are dealt to tasks by ranges of the order, so a large result is sorted and written by many of them.
+    """
+    return write_counted(df.orderBy(*order), lambda d: d.write.mode("overwrite").parquet(path))
+
+
+def read_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """A table of ``write_in_order``, its rows in their stored order."""
+    return spark.read.parquet(path).orderBy("_metadata.file_name", "_metadata.row_index")
+
+
+def describe_csv(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The header of a written CSV report, its number of records, and the first one's ``keys`` (null if there are none)."""
+    df = spark.read.options(**CSV_OPTIONS).csv(path)
+    at = F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("line"))
+    first = F.array(*[F.col(k) for k in keys]) if keys else F.lit(None).cast("array<string>")
+    rows = df.select(first.alias("first_key"), at.alias("at"))
+    header = F.array(*[F.lit(c) for c in df.columns]).alias("column_names")
+    return rows.agg(F.count(F.lit(1)).alias("row_count"), F.min_by("first_key", "at").alias("first_key")).select(header, "row_count", "first_key")
+
+
 def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 

@@ -141,3 +141,9 @@ def test_csv_files_are_read_by_their_own_headers(spark, scratch):
     src.write_csv(turned.drop("status"), f"{scratch}/in/c")
     with pytest.raises(MissingColumnsError, match="status"):
         src.read_feed_csv(spark, [f"{scratch}/in/a", f"{scratch}/in/c"])
+
+
+def test_csv_paths_may_hold_blanks_and_signs(spark, scratch):
+    path = f"{scratch}/my feed + 100% é"
+    src.write_csv(feed(spark, [claim(claim_id="A")]), path)
+    assert [r["claim_id"] for r in src.read_feed_csv(spark, path).collect()] == ["A"]
