@@ -97,6 +97,17 @@ class WordEncoder:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+#: One encoder with the words it remembers for each worker, for the tokenizer in use.
+_encoder: dict[str, WordEncoder] = {}
+
+
+def encoder_for(description: str) -> WordEncoder:
+    if description not in _encoder:
+        _encoder.clear()
+        _encoder[description] = WordEncoder(description)
+    return _encoder[description]
+
+
 def tokenized(df: DataFrame, tokenizer: str, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Ids of whole texts in ascending order of their documents' ids, with ``END_ID`` after each.
 
@@ -107,7 +118,7 @@ def tokenized(df: DataFrame, tokenizer: str, text: str = "text", id_column: str
         shared = df.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = encoder_for(shared.value), TaskContext.get().partitionId(), 0
         end = np.array([END_ID], np.uint32).tobytes()
         for batch in batches:
             for texts in steps(batch, "text"):
