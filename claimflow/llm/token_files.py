@@ -36,6 +36,7 @@ def default_tokenizer() -> str:
 
 #: Signs before which a word may be cut after a letter, as the tokenizer does itself.
 SIGNS = np.isin(np.arange(256), list(b".,;:!?%*&$#()"))
+SOLID = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTERS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 
 
@@ -59,21 +60,37 @@ class WordEncoder:
         self.ends_word[[k for text, k in self.tokenizer.get_vocab().items() if text.endswith("</w>")]] = True
 
     @staticmethod
-    def words(texts: Texts) -> Iterator[list[bytes]]:
+    def words(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All words in a row, each distinct one kept once, and how many words lie before the end of each text."""
         data = texts.data
-        cuts = np.flatnonzero(LETTERS[data[:-1]] & SIGNS[data[1:]]) + 1
-        whole = np.insert(data, cuts, 32).tobytes()
-        bounds = (texts.offsets + np.searchsorted(cuts, texts.offsets)).tolist()
-        return (whole[a:b].split() for a, b in zip(bounds, bounds[1:]))
+        solid = SOLID[data]
+        starts = solid.copy()
+        starts[1:] &= ~solid[:-1] | (LETTERS[data[:-1]] & SIGNS[data[1:]])
+        first = texts.offsets[:-1][np.diff(texts.offsets) > 0]
+        starts[first] = solid[first]
+        begin = np.flatnonzero(starts)
+        bounds = np.append((np.cumsum(solid) - solid)[begin], solid.sum()).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(bounds), pa.py_buffer(data[solid])])
+        return words.dictionary_encode(), np.searchsorted(begin, texts.offsets[1:])
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text end."""
+        words, until = self.words(texts)
+        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        new = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = distinct
+        self._learn(new)
+        found = [self.known[w] for w in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins, size = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.cumsum(size)
+        place = np.arange(size.sum()) + np.repeat(begins - ends + size, size)
+        return np.frombuffer(b"".join(found), np.uint32)[place], np.append(0, ends)[until]
 
-    def encode(self, texts: Texts) -> list[bytes]:
-        """Ids of each text, as 32-bit numbers."""
+    def _learn(self, new: list[bytes]) -> None:
         known = self.known
-        split = list(self.words(texts))
-        new = set().union(*split).difference(known)
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = set().union(*split)
         plain, other = [], []
         for word in new:
             text = word.decode()
@@ -94,7 +111,6 @@ class WordEncoder:
             some = other[k : k + 2000]
             for (word, _), found in zip(some, self.tokenizer.encode_batch_fast([t for _, t in some], add_special_tokens=False)):
                 known[word] = np.array(found.ids, np.uint32).tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 #: One encoder with the words it remembers for each worker, for the tokenizer in use.
@@ -119,17 +135,17 @@ def tokenized(df: DataFrame, tokenizer: str, text: str = "text", id_column: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = encoder_for(shared.value), TaskContext.get().partitionId(), 0
-        end = np.array([END_ID], np.uint32).tobytes()
         for batch in batches:
             for texts in steps(batch, "text"):
-                ids = [x + end for x in encoder.encode(texts)]
-                ends = before + np.cumsum([len(x) // 4 for x in ids])
-                starts = np.concatenate([[before], ends[:-1]])
-                before = int(ends[-1])
+                ids, ends = encoder.encode(texts)
+                ids, ends = np.insert(ids, ends, END_ID), ends + np.arange(1, len(ends) + 1)
+                starts = np.append(0, ends[:-1])
+                lists = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer((np.append(0, ends) * 4).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [texts.rows.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(starts), pa.array(ids, pa.binary())],
+                    [texts.rows.column(0), pa.array(np.full(len(ends), part, np.int32)), pa.array(before + starts), lists],
                     names=["doc_id", "part", "before", "ids"],
                 )
+                before += int(ends[-1])
 
     rows = df.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, "doc_id long, part int, before long, ids binary")
