@@ -29,7 +29,9 @@ from claimflow.llm.texts import Texts, gather, map_texts, steps
 
 #: Bits for a place in one block of windows; longer texts take several blocks.
 PLACE_BITS = 23
-BLOCK = 1 << 22
+BLOCK = 1 << 19
+#: Bytes of texts that one step handles; what it works out takes some hundred times as much memory.
+STEP = 1 << 19
 BASE, OTHER_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -72,15 +74,28 @@ class Hashes:
 class Row:
     """Symbols of several texts in a row, and where each text begins and the last ends."""
 
-    symbols: np.ndarray
+    symbols: np.ndarray | ByteSymbols
     bounds: np.ndarray
 
 
 BYTE_SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
+class ByteSymbols:
+    """Symbols of bytes, worked out for one slice at a time."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.data = data
+
+    def __len__(self) -> int:
+        return len(self.data)
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        return BYTE_SYMBOLS[self.data[part]]
+
+
 def byte_row(texts: Texts) -> Row:
-    return Row(BYTE_SYMBOLS[texts.data], texts.offsets)
+    return Row(ByteSymbols(texts.data), texts.offsets)
 
 
 def word_places(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,7 +152,7 @@ class Meeting:
 #: Finds which places of a meeting's row begin a window that no earlier context has.
 Resolve = Callable[[Meeting], np.ndarray]
 #: Bytes of contexts that meet at once; only a longer list for one anchor is cut.
-MEETING_BYTES = 1 << 24
+MEETING_BYTES = 1 << 22
 
 
 def contexts_of(row: Row, window: int, gram: int) -> Contexts:
@@ -286,7 +301,7 @@ def find_repeats(
         return first.groupBy(F.col("f._id").alias("_id")).agg(F.collect_list(F.col("f._mark") * 2 + flag).alias(name))
 
     place = F.min(F.struct("_id", "_mark")).alias("f")
-    found = gather(keyed.select("_id", text), text, long("_context", "_id", "_mark", "_gram"), contexts)
+    found = gather(keyed.select("_id", text), text, long("_context", "_id", "_mark", "_gram"), contexts, STEP)
     one = Window.partitionBy("_gram")
     first = found.repartition("_gram").groupBy("_gram", "_context").agg(place)
     several = F.min("_context").over(one) != F.max("_context").over(one)
@@ -321,7 +336,7 @@ def find_repeats(
     # both uses read all columns, so the texts are shuffled once
     joined = keyed.join(known, "_id", "left")
     schema = StructType([*long("_gram", "_id", "_first", "_anchor").fields, StructField("_piece", BinaryType())])
-    met = gather(joined, text, schema, opened).repartition("_gram").sortWithinPartitions("_gram", "_id", "_first")
+    met = gather(joined, text, schema, opened, STEP).repartition("_gram").sortWithinPartitions("_gram", "_id", "_first")
 
     def new_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _meetings(batches):
@@ -357,7 +372,7 @@ def find_repeats(
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pairs, pa.int64()))]
 
     whole = joined.join(firsts, "_id", "left")
-    return map_texts(whole, text, StructType([StructField(output, ArrayType(LongType()))]), spans).drop("_id", "_contexts", "_windows")
+    return map_texts(whole, text, StructType([StructField(output, ArrayType(LongType()))]), spans, STEP).drop("_id", "_contexts", "_windows")
 
 
 def pairs(texts: Texts, column: str) -> list[list[int]]:

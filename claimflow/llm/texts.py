@@ -80,12 +80,12 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
-def gather(df: DataFrame, column: str, schema: StructType, work: Callable[[Texts], list[np.ndarray]]) -> DataFrame:
+def gather(df: DataFrame, column: str, schema: StructType, work: Callable[[Texts], list[np.ndarray]], limit: int = STEP_BYTES) -> DataFrame:
     """Rows of ``schema`` that ``work`` finds in the texts, any number for each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in steps(batch, column):
+            for texts in steps(batch, column, limit):
                 yield pa.RecordBatch.from_arrays([pa.array(a) for a in work(texts)], names=schema.names)
 
     return df.mapInArrow(run, schema)
