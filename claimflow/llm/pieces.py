@@ -18,7 +18,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from claimflow.llm.texts import Texts, map_texts, read_table
 
@@ -212,11 +212,24 @@ def decode(df: DataFrame, pieces: Pieces, ids: str = "ids", output: str = "decod
 
 
 def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` and whether decoding them gives the whole text back."""
-    pieces = load(model or default_model())
-    both = decode(encode(docs.select("doc_id", "text"), pieces), pieces)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("round_trip"))
+    """``doc_id``, ``n_tokens``, ``ids`` and whether decoding them gives the whole text back.
+
+    Texts are encoded and decoded in one pass, so that each task needs the pieces in one Python worker only.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(load(model or default_model()))
+    added = StructType([StructField("ids", ArrayType(IntegerType())), StructField("round_trip", BooleanType())])
+
+    def work(texts: Texts) -> list[pa.Array]:
+        pieces, ids, same = shared.value, [], []
+        for text in texts.strings():
+            text = text.decode()
+            ids.append(pieces.encode(text))
+            same.append(pieces.decode(ids[-1].tolist()) == text)
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))), pa.array(same)]
+
+    found = map_texts(docs.select("doc_id", "text"), "text", added, work)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
