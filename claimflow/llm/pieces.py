@@ -24,7 +24,7 @@ from claimflow.llm.texts import Texts, map_texts, read_table
 
 BLANK = "▁"
 #: Stretches of text whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Characters of a long stretch that are searched at a time, which keeps the search's lists short.
 SLICE = 4096
 
