@@ -7,7 +7,6 @@ digits (any character beyond ASCII counts as a letter).
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 

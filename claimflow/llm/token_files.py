@@ -10,7 +10,6 @@ the codes are fixed, since codes of one length follow each other by id.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
