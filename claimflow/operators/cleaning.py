@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from claimflow.config import DEFAULT, ClaimsConfig
 from claimflow.functions import features as fx
-from claimflow.functions.numeric import MONEY, money
+from claimflow.functions.numeric import money
 from claimflow.operators.median import half_of, median_from_histogram, value_histogram
 from claimflow.schemas import CLEAN_CLAIMS, RAW_CLAIMS, conform
 from claimflow.session import stored
