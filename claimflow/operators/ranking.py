@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from claimflow.session import stored
 
 
-def _ranged(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+def range_sorted(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """``df`` sorted over all partitions and stored, with each row's ``_part`` and place ``_local`` in it."""
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
@@ -41,7 +41,7 @@ def positions(df: DataFrame, order: list[Column], partitions: int | None = None)
     ``order`` must be a total order (end it with a unique column) for the
     positions to be deterministic.
     """
-    ranged = _ranged(df, order, partitions)
+    ranged = range_sorted(df, order, partitions)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_part")
     offsets = sizes.select(
@@ -59,7 +59,7 @@ def running_totals(df: DataFrame, order: list[Column], totals: dict[str, str], p
     Null values add nothing. Each partition sums its own rows; the sums of all
     earlier partitions, one row per partition, are added to them.
     """
-    ranged = _ranged(df, order, partitions)
+    ranged = range_sorted(df, order, partitions)
     so_far = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
     inside = ranged.withColumns({name: F.sum(c).over(so_far) for name, c in totals.items()})
     sums = ranged.groupBy("_part").agg(*(F.sum(c).alias(f"_sum_{name}") for name, c in totals.items()))

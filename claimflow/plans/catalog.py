@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.config import DEFAULT, ClaimsConfig
-from claimflow.operators import analytics, approx, backlog, cleaning, dashboard, quality, reports
+from claimflow.operators import analytics, approx, backlog, cleaning, dashboard, outlook, quality, reports, risk
 from claimflow.schemas import TABLE_SCHEMAS, conform
 from claimflow.session import table_path
 from claimflow.sources.claims import read_feed_parquet
@@ -240,6 +240,20 @@ def executive_kpis(spark, folder):
     return analytics.executive_kpis(clean_claims_of(spark, folder))
 
 
+# Open claims: waiting, money still to come, risk of denial.
+
+def waiting_time_curve(spark, folder):
+    return outlook.waiting_time_curve(clean_claims_of(spark, folder))
+
+
+def approved_amount_forecast(spark, folder):
+    return outlook.approved_amount_forecast(clean_claims_of(spark, folder))
+
+
+def denial_risk_scores(spark, folder):
+    return risk.denial_risk_scores(clean_claims_of(spark, folder))
+
+
 # Data quality.
 
 def validation_report(spark, folder):

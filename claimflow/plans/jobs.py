@@ -14,6 +14,8 @@ keep outputs in a folder derived from the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 import time
 from dataclasses import dataclass
 from functools import reduce
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimflow.config import DEFAULT, ClaimsConfig
-from claimflow.operators import cleaning, dashboard, quality, quarantine, reports
-from claimflow.schemas import CLAIMS_FACT, PATIENTS
+from claimflow.operators import cleaning, cube, dashboard, history, privacy, quality, quarantine, reports
+from claimflow.schemas import CLAIMS_FACT, PATIENTS, conform
 from claimflow.session import deployment_path, new_run_id, stored
 from claimflow.sources import sinks
 from claimflow.sources.claims import read_feed_parquet
@@ -277,10 +279,35 @@ def error_flags_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def claims_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the quarantine table with the feed rows that cleaning drops; returns it as written."""
-    path = f"{deployment_path(spark, 'claims_quarantine', folder)}/claims_quarantine"
-    rejected = quarantine.quarantined_claims(_raw(spark, folder))
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rejected.schema).parquet(path)
+    return _replaced(quarantine.quarantined_claims(_raw(spark, folder)), "claims_quarantine", folder)
+
+
+def claim_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the history of claim states with that of the folder's feed; returns it as written."""
+    return _replaced(history.claim_status_history(_raw(spark, folder)), "claim_status_history", folder)
+
+
+def claims_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the BI tool's summed table; returns it as written."""
+    return _replaced(cube.claims_cube(_stored_clean(spark, folder)), "claims_cube", folder)
+
+
+def deidentified_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the analysts' export; returns it as written.
+
+    The secret behind its keys comes from the environment variable ``CLAIMFLOW_EXPORT_SECRET``. Without one, each run takes a
+    fresh random secret and forgets it, so keys of different exports don't match.
+    """
+    patients = conform(spark.read.parquet(f"{folder}/patients.parquet"), PATIENTS, "patients")
+    secret = os.environ.get("CLAIMFLOW_EXPORT_SECRET") or secrets.token_hex(32)
+    return _replaced(privacy.deidentified_claims(_stored_clean(spark, folder), patients, secret), "deidentified_claims", folder)
+
+
+def _replaced(df: DataFrame, job: str, folder: str) -> DataFrame:
+    """``df`` written as the job's table in place of earlier content, and read back."""
+    path = f"{deployment_path(df.sparkSession, job, folder)}/{job}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
