@@ -9,6 +9,7 @@ patterns find, so a key with slashes is found whole and a path around a key stay
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,8 @@ application document format version release notes update upgrade install downloa
 """
 #: Texts whose words teach the model of ordinary identifiers.
 SAMPLE_ROWS = 1000
+#: Matches in one text whose places are summed up together.
+GROUP = 256
 #: Character codes from ``+`` to ``z``; others share the last place.
 LOW, SIZE = 43, 81
 
@@ -93,11 +96,13 @@ def train(samples: DataFrame) -> list[float]:
 def labelled_samples(documents: DataFrame, max_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Labelled strings from at most ``max_rows`` texts: their words are ordinary, digests of the texts are random.
 
-    The texts with the smallest hashes are used, so reruns agree. The digests appear in Base64, hexadecimal and capitals,
+    The texts with the smallest hashes are used, each once, so reruns agree; they are drawn by hash before texts are moved. The digests appear in Base64, hexadecimal and capitals,
     as generated keys do. Words, numbers and dates are taken as they stand outside pattern matches. Words also appear in
     capitals and joined to names, and each text adds ``COMMON``, a long number and a date, so texts without any teach these too.
     """
-    texts = documents.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(max_rows)
+    hashed = documents.select("text", F.xxhash64("text").alias("_hash")).where("text is not null")
+    drawn = hashed.select("_hash").distinct().orderBy("_hash").limit(max_rows)
+    texts = hashed.join(F.broadcast(drawn), "_hash").dropDuplicates(["_hash"]).select("text")
     digest = F.sha2("text", 512)
     keys = F.array(F.rtrim(F.regexp_replace(F.base64(F.unhex(digest)), "=+", "")), F.substring(digest, 1, 40), F.conv(F.substring(digest, 1, 15), 16, 36))
     random = texts.select(F.explode(keys).alias("value"), F.lit(True).alias("is_random"))
@@ -110,36 +115,57 @@ def labelled_samples(documents: DataFrame, max_rows: int = SAMPLE_ROWS) -> DataF
     return words.select(F.explode(ordinary).alias("value"), F.lit(False).alias("is_random")).unionByName(random)
 
 
-def _spans(text: Column, kind: int, pattern: str, may: Column, keep=None) -> Column:
-    """Matches of a pattern as (start, kind, end), in code points, from the text between them."""
-    between = F.split(text, pattern, -1)
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.expr(f"cast(array() as {SPANS})")
-    step = F.aggregate(
-        F.zip_with(between, matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match"))),
-        F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        lambda a, x: F.struct(
-            (a["at"] + x["gap"] + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-            F.when(x["match"].isNull(), a["found"])
-            .otherwise(
-                F.concat(
-                    a["found"],
-                    F.array(
-                        F.struct(
-                            (a["at"] + x["gap"]).alias("start"),
-                            F.lit(kind).alias("kind"),
-                            (a["at"] + x["gap"] + F.length(x["match"])).alias("end"),
-                            x["match"].alias("value"),
-                        )
-                    ),
-                )
-            )
-            .alias("found"),
-        ),
-        lambda a: a["found"],
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
+
+
+def _ends(sizes: Column) -> Column:
+    """Running sums of an array of lengths."""
+    return F.aggregate(
+        sizes, F.expr("named_struct('at', 0, 'ends', cast(array() as array<int>))"),
+        lambda a, n: F.struct((a["at"] + n).alias("at"), F.concat(a["ends"], F.array(a["at"] + n)).alias("ends")), lambda a: a["ends"],
     )
-    found = F.filter(step, keep) if keep else step
-    return F.when(may, found).otherwise(empty)
+
+
+def _pieces(text: Column, pattern: str) -> Column:
+    """A text cut at the matches of a pattern: what stands before each match, and the match (null after the last)."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+
+
+def _spans(text: Column, kind: int, pattern: str, may: Column, keep=None) -> Column:
+    """Matches of a pattern as (start, kind, end), in code points, from the text between them.
+
+    Places are summed up within groups of ``GROUP`` matches and over the groups, so time grows with the number of matches.
+    """
+
+    def size(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.coalesce(F.length(piece["match"]), F.lit(0))
+
+    def span(piece: Column, end: Column) -> Column:
+        return F.struct((end - F.length(piece["match"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["match"].alias("value"))
+
+    def placed(groups: Column) -> Column:
+        ends = _ends(F.transform(groups, lambda group: F.aggregate(group, F.lit(0), lambda a, piece: a + size(piece))))
+        before = F.concat(F.array(F.lit(0)), ends)
+        return F.flatten(F.zip_with(groups, F.slice(before, 1, F.size(groups)), lambda group, at: F.zip_with(group, _ends(F.transform(group, size)), lambda piece, end: span(piece, at + end))))
+
+    def grouped(pieces: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(GROUP)), lambda first: F.slice(pieces, first, GROUP))
+
+    found = F.filter(_with(_with(_pieces(text, pattern), grouped), placed), lambda s: s["value"].isNotNull())
+    return F.when(may, F.filter(found, keep) if keep else found).otherwise(F.expr(f"cast(array() as {SPANS})"))
+
+
+def _blanked(text: Column, pattern: str, may: Column, keep=None) -> Column:
+    """The text with blanks in place of matches."""
+
+    def piece(p: Column) -> Column:
+        blanks = F.repeat(F.lit(" "), F.length(p["match"]))
+        return F.concat(p["gap"], F.coalesce(F.when(keep(p["match"]), blanks).otherwise(p["match"]) if keep else blanks, F.lit("")))
+
+    return F.when(may, F.array_join(F.transform(_pieces(text, pattern), piece), "")).otherwise(text)
 
 
 def _random_stretches(run: Column, table: Column, min_ratio: float) -> Column:
@@ -177,15 +203,17 @@ def find_secrets(df: DataFrame, ratios: list[float], text: str = "text", min_rat
     whole = F.coalesce(F.col(text), F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 
-    def long_value(span: Column) -> Column:
-        return F.length(F.regexp_replace(span["value"], ASSIGN_KEY, "")) >= 6
+    def long_value(match: Column) -> Column:
+        return F.length(F.regexp_replace(match, ASSIGN_KEY, "")) >= 6
 
     base = F.concat(
-        _spans(whole, 0, ASSIGN, whole.rlike(ASSIGN_WORD), long_value),
+        _spans(whole, 0, ASSIGN, whole.rlike(ASSIGN_WORD), lambda s: long_value(s["value"])),
         _spans(whole, 1, ACCESS, whole.contains("AKIA")),
         _spans(whole, 2, HEX, whole.rlike(HEX)),
     )
-    rest = F.aggregate("_base", whole, lambda a, b: F.overlay(a, F.repeat(F.lit(" "), b["end"] - b["start"]), b["start"] + 1, b["end"] - b["start"]))
+    rest = _blanked(whole, ASSIGN, whole.rlike(ASSIGN_WORD), long_value)
+    for pattern in (ACCESS, HEX):
+        rest = _with(rest, lambda text, pattern=pattern: _blanked(text, pattern, text.rlike(pattern)))
     runs = _spans(F.col("_rest"), 3, CANDIDATE, F.col("_rest").rlike(CANDIDATE))
     more = F.flatten(F.transform(runs, lambda run: _random_stretches(run, table, min_ratio)))
     found = df.withColumn("_base", base).withColumn("_rest", rest).withColumn("_more", more)

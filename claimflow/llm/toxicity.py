@@ -28,6 +28,8 @@ PATTERNS = [(a, span - a) for span in range(2, MAX_SPAN + 1) for a in range(1, s
 SAMPLE_ROWS = 1500
 LANDMARKS = 256
 ROUNDS = 6
+#: Words with more letters than ``LONG`` are as bad as their worst stretch of an insult's length, so texts without blanks hide nothing.
+LONG, STRETCH = 24, 8
 BREAK = 255
 
 
@@ -100,7 +102,17 @@ def word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
     total = np.zeros(len(words.letters), np.float32)
     for triple, weight in triples(words):
         total += weights[triple] * weight
-    return np.add.reduceat(total, words.starts) / norms(words.lengths) if len(words.starts) else total
+    if not len(words.starts):
+        return total
+    scores = np.add.reduceat(total, words.starts) / norms(words.lengths)
+    long = np.flatnonzero(words.lengths > LONG)
+    if len(long):
+        so_far = np.concatenate([[0.0], np.cumsum(total, dtype=float)])
+        stretches = np.append(so_far[STRETCH:] - so_far[:-STRETCH], 0.0)
+        first, end = words.starts[long], words.starts[long] + words.lengths[long] - STRETCH + 1
+        worst = np.maximum.reduceat(stretches, np.stack([first, end], 1).ravel())[::2]
+        scores[long] = np.maximum(scores[long], worst / norms(np.array([STRETCH])))
+    return scores
 
 
 @dataclass

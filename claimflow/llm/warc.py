@@ -27,8 +27,10 @@ _BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|he
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
-_LINK = re.compile(r"""<(a|img|link|script|iframe|form|area|source)\b[^>]*?\s(href|src|action)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+_LINKED = re.compile(r"<(a|img|link|script|iframe|form|area|source)\b[^>]*", re.I)
+_TARGET = re.compile(r"\s(href|src|action)\s*=\s*", re.I)
+_ADDRESS = re.compile(r""""([^"]*)"|'([^']*)'|([^\s>]+)""")
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title", re.I)
 _CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
@@ -139,11 +141,34 @@ def build_record(headers: list[tuple[str, str]], content: bytes) -> bytes:
 
 
 def visible_text(page: str) -> str:
-    """Text outside tags, scripts and comments; block elements begin new lines."""
-    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", page))))
+    """Text outside tags, scripts and comments; block elements begin new lines. A tag that is never closed is text."""
+    page = _HIDDEN.sub(" ", page)
+    end = page.rfind(">") + 1  # no tag ends after it, so none is looked for there
+    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", page[:end])) + page[end:])
     return _LINES.sub("\n", _SPACES.sub(" ", text)).strip()
 
 
+def links(page: str) -> list[dict[str, str]]:
+    """Addresses that a page's tags name, the first of each tag. The time grows with the page, whatever is left unclosed."""
+    found, at = [], 0
+    while tag := _LINKED.search(page, at):
+        at = tag.end()
+        for target in _TARGET.finditer(page, tag.end(1), tag.end()):
+            if address := _ADDRESS.match(page, target.end()):
+                url = address[1] or address[2] or address[3] or ""
+                found.append({"path": f"{tag[1].upper()}@/{target[1].lower()}", "url": html.unescape(url)})
+                at = max(at, address.end())
+                break
+    return found
+
+
+def title(page: str) -> str | None:
+    """What the first title element holds; null if it is missing or unclosed."""
+    start = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and _TITLE_END.search(page, start.end())
+    return html.unescape(page[start.end() : end.start()]).strip() if end else None
+
+
 def derive_one(record: bytes) -> list[tuple[str, str, str, str | None, str | None, bytes]]:
     """The metadata and conversion records of one response; other and broken records give none."""
     head, rest = _split(record)
@@ -161,8 +186,6 @@ def derive_one(record: bytes) -> list[tuple[str, str, str, str | None, str | Non
         page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = content.decode("utf-8", "replace")
-    title = _TITLE.search(page)
-    links = [{"path": f"{m[1].upper()}@/{m[2].lower()}", "url": html.unescape(m[3] or m[4] or m[5] or "")} for m in _LINK.finditer(page)]
     about = {
         "Envelope": {
             "WARC-Header-Metadata": _by_name(headers),
@@ -172,7 +195,7 @@ def derive_one(record: bytes) -> list[tuple[str, str, str, str | None, str | Non
                     "Headers": _by_name(http_headers),
                     "Entity-Length": len(body),
                     "Entity-Digest": digest(body),
-                    "HTML-Metadata": {"Head": {"Title": html.unescape(title[1]).strip() if title else None}, "Links": links},
+                    "HTML-Metadata": {"Head": {"Title": title(page)}, "Links": links(page)},
                 }
             },
         }

@@ -1,5 +1,6 @@
 """Round trips and exact searches: pieces, token files, archive records and vectors. The inputs are made up."""
 
+import time
 import gzip
 import json
 import os
@@ -157,3 +158,18 @@ def test_repeated_headers_and_coded_bodies():
 
 def test_default_files_come_from_the_environment():
     assert os.path.dirname(pieces.default_model()) == os.environ["TOKENIZER_DIR"].rstrip("/")
+
+
+@pytest.mark.parametrize("unclosed", ["<a ", "<title>", "<a href=x ", "<p ", "<!-- ", "<script ", '<a href="', "<a href=x\n <b>"])
+def test_unclosed_tags_take_little_time(unclosed):
+    page = unclosed * (1_000_000 // len(unclosed))
+    start = time.process_time()
+    warc.visible_text(page), warc.links(page), warc.title(page)
+    assert time.process_time() - start < 5
+
+
+def test_links_and_titles():
+    page = """<TITLE lang=en> A &amp; B </title><a class=x href="/a>b?c&amp;d">t</a><img alt='' src='i.png'><a name=q><link href= x.css rel=y><form action=""> <a href"""
+    assert warc.title(page) == "A & B" and warc.title("<title>never closed") is None and warc.title("") is None
+    found = [tuple(link.values()) for link in warc.links(page)]
+    assert found == [("A@/href", "/a>b?c&d"), ("IMG@/src", "i.png"), ("LINK@/href", "x.css"), ("FORM@/action", "")]
