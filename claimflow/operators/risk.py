@@ -12,8 +12,8 @@ from claimflow.session import stored
 
 #: Known when a claim is submitted.
 FEATURES = ("claim_type", "payer_id", "provider_id", "diagnosis_category", "claim_risk_tier")
-#: Places for the values of all features; a model's size, however many providers there are.
-PLACES = 1 << 20
+#: Places for the values of all features; a model's size, however many providers there are. Values in one place share a weight.
+PLACES = 1 << 18
 #: Claims by which each value's own denial rate is drawn towards the overall one, so rare values say little.
 CAUTION = 10.0
 
@@ -24,7 +24,7 @@ def _fit(cells: DataFrame) -> LogisticRegressionModel:
     some = cells.sparkSession.sql(f"select {values}, stack(2, 0.0d, 1.0d) as label").withColumn("n", F.lit(1).cast("long"))
     counted = cells.select(*FEATURES, "label", "n").unionByName(some)
     total = counted.agg(F.sum("n")).first()[0]
-    machine = LogisticRegression(weightCol="n", regParam=CAUTION / total, standardization=False, maxIter=100, tol=1e-7)
+    machine = LogisticRegression(weightCol="n", regParam=CAUTION / total, standardization=False, maxIter=100, tol=1e-6)
     return machine.fit(_hashed(counted))
 
 
