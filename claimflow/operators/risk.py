@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.session import stored
+from claimflow.session import scratch_path, stored
 
 #: Known when a claim is submitted.
 FEATURES = ("claim_type", "payer_id", "provider_id", "diagnosis_category", "claim_risk_tier")
@@ -19,13 +19,19 @@ CAUTION = 10.0
 
 
 def _fit(cells: DataFrame) -> LogisticRegressionModel:
-    """A model of the counted claims in ``cells``, and of one denied and one other claim without known values."""
+    """A model of the counted claims in ``cells``, and of one denied and one other claim without known values.
+
+    It is saved and loaded, which leaves its training summary behind: that holds the session, which can't be sent to tasks once
+    the session has observed a write.
+    """
     values = ", ".join(f"'' as {c}" for c in FEATURES)
     some = cells.sparkSession.sql(f"select {values}, stack(2, 0.0d, 1.0d) as label").withColumn("n", F.lit(1).cast("long"))
     counted = cells.select(*FEATURES, "label", "n").unionByName(some)
     total = counted.agg(F.sum("n")).first()[0]
     machine = LogisticRegression(weightCol="n", regParam=CAUTION / total, standardization=False, maxIter=100, tol=1e-6)
-    return machine.fit(_hashed(counted))
+    path = scratch_path(cells.sparkSession, "denial-model")
+    machine.fit(_hashed(counted)).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def _hashed(df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from claimflow.operators import cleaning, cube, history, outlook, privacy, risk
 from claimflow.plans import catalog
 from claimflow.schemas import PATIENTS
 from claimflow.session import stored
+from claimflow.sources import sinks
 from rows import claim, day, feed
 
 AS_OF = dt.date(2025, 1, 5)
@@ -174,3 +175,10 @@ def test_denial_risk_is_calibrated(spark, data_dir):
 def test_denial_risk_without_decisions(spark):
     rows = [claim(status="Pending", decision_date=None, provider_id=None), claim(status="Closed")]
     assert [r["denial_probability"] for r in risk.denial_risk_scores(cleaning.clean_claims(feed(spark, rows))).collect()] == [0.5]
+
+
+def test_denial_risk_after_a_counted_write(spark):
+    assert sinks.write_counted(spark.range(3), lambda d: d.write.format("noop").mode("overwrite").save()) == 3
+    rows = [claim(status=s, patient_id=f"P{k}") for k, s in enumerate(["Approved", "Denied", "Pending"] * 4)]
+    found = risk.denial_risk_scores(cleaning.clean_claims(feed(spark, rows))).collect()
+    assert len(found) == 12 and all(0 < r["denial_probability"] < 1 for r in found)
