@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from claimflow.config import DEFAULT, ClaimsConfig
 from claimflow.schemas import RAW_CLAIMS, MissingColumnsError, conform
+from claimflow.session import stored
 
 # RFC 4180 quoting; blanks are data, so nothing is trimmed. An unquoted empty
 # field is null and a quoted empty field ("") is the empty string: the null
@@ -56,18 +57,31 @@ def _typed(name: str, dtype: T.DataType, cfg: ClaimsConfig) -> Column:
     return c.try_cast(dtype).alias(name)
 
 
-def _headers(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
-    """Files by their column names. Only the first line of each file is kept; a header holds no line breaks."""
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+
+
+def _headers(spark: SparkSession, path: str | list[str]) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """Files by their column names and by whether each line is a record; a header holds no line breaks.
+
+    Each line is a record if all lines consist of whole fields, quoted ones closed, and as many as the header.
+    """
+    unquoted = F.regexp_replace("value", '"[^"]*+"', "")
+    commas = F.when(F.col("value") != "", F.length(unquoted) - F.length(F.translate(unquoted, ",", "")))
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
         F.monotonically_increasing_id().alias("n"), F.col("value"),
+        F.col("value").rlike(f"^{_FIELD}(?:,{_FIELD})*+$").alias("whole"), commas.alias("commas"),
+    )
+    first = lines.groupBy("file").agg(
+        F.min_by("value", F.when(F.col("at") == 0, F.col("n"))).alias("line"),
+        (F.bool_and("whole") & F.coalesce(F.min("commas") == F.max("commas"), F.lit(True))).alias("by_line"),
     )
-    first = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "n").alias("line"))
+    first = stored(first, "csv-headers")
     texts = {r["line"]: None for r in first.select("line").distinct().collect()}
     names = {t: next(csv.reader([t.removeprefix("\ufeff")]), []) for t in texts}
-    found: dict[tuple[str, ...], list[str]] = {}
+    found: dict[tuple[tuple[str, ...], bool], list[str]] = {}
     for row in first.toLocalIterator():
-        found.setdefault(tuple(names[row["line"]]), []).append(unquote(row["file"]))
+        found.setdefault((tuple(names[row["line"]]), row["by_line"]), []).append(unquote(row["file"]))
     return found
 
 
@@ -78,16 +92,16 @@ def read_feed_csv(spark: SparkSession, path: str | list[str], cfg: ClaimsConfig
     differently; a required column missing from any file fails the read.
     Columns are read as text and typed with ``try_`` conversions, so a bad
     value becomes null instead of failing the job. Extra columns are ignored,
-    and quoted values may hold line breaks. Because of these, one task parses
-    each file, so a large feed should arrive as many files.
+    and quoted values may hold line breaks. A file with such breaks is parsed
+    by one task; all others are split among many, however large they are.
     """
     parts = []
-    for header, files in sorted(_headers(spark, path).items()):
+    for (header, by_line), files in sorted(_headers(spark, path).items()):
         missing = [f.name for f in RAW_CLAIMS.fields if f.name not in header]
         if missing:
             raise MissingColumnsError("claim_records", missing)
         text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-        df = spark.read.options(**CSV_OPTIONS).schema(text).csv(files)
+        df = spark.read.options(**CSV_OPTIONS | {"multiLine": str(not by_line).lower()}).schema(text).csv(files)
         parts.append(df.select([_typed(f.name, f.dataType, cfg) for f in RAW_CLAIMS.fields]))
     if not parts:
         raise MissingColumnsError("claim_records", [f.name for f in RAW_CLAIMS.fields])

@@ -147,3 +147,18 @@ def test_csv_paths_may_hold_blanks_and_signs(spark, scratch):
     path = f"{scratch}/my feed + 100% é"
     src.write_csv(feed(spark, [claim(claim_id="A")]), path)
     assert [r["claim_id"] for r in src.read_feed_csv(spark, path).collect()] == ["A"]
+
+
+def test_large_csv_files_are_split_unless_values_hold_line_breaks(spark, scratch):
+    texts = {"plain": 'a "quoted", text', "unquoted": "plain", "broken": 'two\nlines, "quoted"', "returned": "one\rreturn"}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, text in texts.items():
+            df = feed(spark, [claim(src_seq=k, diagnosis=text if k % 7 == 0 else None) for k in range(1000)])
+            src.write_csv(df, f"{scratch}/{name}", single_file=True)
+            back = src.read_feed_csv(spark, f"{scratch}/{name}")
+            assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+            assert (back.rdd.getNumPartitions() > 3) == (name in ("plain", "unquoted"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
