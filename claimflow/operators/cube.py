@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import compress, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.numeric import cents, pct, ratio
@@ -13,6 +14,30 @@ DIMENSIONS = ("year_month", "claim_type", "payer_id", "diagnosis_category")
 STATUSES = {"approved_claims": "Approved", "denied_claims": "Denied", "pending_claims": "Pending"}
 
 
+#: Orders of the dimensions in which each subset of them comes first once.
+ORDERS = tuple(tuple(DIMENSIONS[k] for k in order) for order in ((0, 1, 2, 3), (1, 2, 3, 0), (2, 3, 0, 1), (3, 0, 1, 2), (0, 2, 1, 3), (1, 3, 0, 2)))
+
+
+def _level(used: Iterable[str]) -> str:
+    return ",".join(c for c in DIMENSIONS if c in used)
+
+
+def _patients_per_cell(clean: DataFrame) -> DataFrame:
+    """Per combination of values and level, the patients that this combination is the first to bring to its group there.
+
+    Their sum over a group's combinations is its number of different patients, so no patient is repeated per level. All is
+    found in the patient's own task, where the subsets that begin one order of the dimensions share a sort.
+    """
+    pairs = clean.select(*DIMENSIONS, "patient_id").repartition("patient_id").distinct()
+    first: dict[str, Column] = {}
+    for order in ORDERS:
+        for n in range(len(order) + 1):
+            window = Window.partitionBy("patient_id", *order[:n]).orderBy(*order[n:] or order)
+            first.setdefault(_level(order[:n]), F.row_number().over(window) == 1)
+    marked = pairs.select(*DIMENSIONS, *(F.when(F.col("patient_id").isNotNull(), is_first).alias(f"_first_{name}") for name, is_first in first.items()))
+    return marked.groupBy(*DIMENSIONS).agg(F.create_map(*(x for name in first for x in (F.lit(name), F.count_if(F.col(f"`_first_{name}`"))))).alias("_patients"))
+
+
 def _at_every_level(df: DataFrame) -> DataFrame:
     """Each row once per subset of ``DIMENSIONS``, named in ``grouped_by``; the others are null."""
     levels = []
@@ -27,8 +52,7 @@ def claims_cube(clean: DataFrame) -> DataFrame:
     """One row per subset of the dimensions and combination of values that occurs; no claims give no rows.
 
     Claims are first summed per combination and turnaround day, and only these sums, whose number doesn't grow with the
-    claims, are repeated per level. They also give exact medians. For distinct patients each pair of patient and combination
-    is kept once and sent to its patient's task, where all levels are counted without another exchange of patients.
+    claims, are repeated per level. They also give exact medians. Different patients are counted per combination too.
     """
     keys = ["grouped_by", *DIMENSIONS]
     measures = {"total_claims": F.count("*"), "_billed": F.sum(cents("claim_amount").cast("decimal(28,0)")), "_paid": F.sum(cents("approved_amount").cast("decimal(28,0)"))}
@@ -39,8 +63,8 @@ def claims_cube(clean: DataFrame) -> DataFrame:
     sums = _at_every_level(cells).groupBy(keys).agg(median, *(F.sum(name).alias(f"_sum{name}") for name in measures))
     sums = sums.withColumnsRenamed({f"_sum{name}": name for name in measures})
 
-    pairs = clean.select(*DIMENSIONS, "patient_id").distinct().repartition("patient_id")
-    patients = _at_every_level(pairs).distinct().groupBy(keys).agg(F.count("patient_id").alias("unique_patients"))
+    own = F.col("_patients")[F.col("grouped_by")]
+    patients = _at_every_level(_patients_per_cell(clean)).groupBy(keys).agg(F.sum(own).alias("unique_patients"))
     patients = patients.withColumnsRenamed({c: f"_{c}" for c in keys})
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]
     billed, paid = (F.coalesce(F.col(c), F.lit(0).cast("decimal(38,0)")) for c in ("_billed", "_paid"))

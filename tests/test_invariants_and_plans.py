@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from claimflow.operators import analytics, approx, cleaning, reports
+from claimflow.operators import analytics, approx, cleaning, cube, reports
 from claimflow.plans import catalog
 from compare import diff, rows_of_spark
 
@@ -100,3 +100,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, folder):
     # Filters on the error table reach its scan; claim filters stay above the
     # fingerprint deduplication, which must see every record first.
     assert "PushedFilters: [IsNull(resolved_at), IsNotNull(claim_id)]" in text
+
+
+def test_cube_repeats_no_patient_per_level(clean):
+    plan = _plan(cube.claims_cube(clean))
+    assert "Generate inline" in plan and not any("Generate" in line and "patient_id" in line for line in plan.splitlines())
