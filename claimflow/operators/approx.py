@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.numeric import MONEY
+from claimflow.session import stored
 
 # Rank error bound of percentile_approx is 1/accuracy of the group size.
 ACCURACY = 10_000
@@ -54,7 +55,10 @@ def approx_specialty_medians(df: DataFrame, accuracy: int = ACCURACY) -> DataFra
 
 
 def approx_impute_claim_amount(df: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
-    """Impute missing amounts from approximate specialty medians (values that occur in the data)."""
+    """Impute missing amounts from approximate specialty medians (values that occur in the data).
+
+    The medians are stored first: Spark then knows that they are few and needn't shuffle the claims to join them.
+    """
     from claimflow.operators.cleaning import impute_claim_amount
 
-    return impute_claim_amount(df, approx_specialty_medians(df, accuracy))
+    return impute_claim_amount(df, stored(approx_specialty_medians(df, accuracy), "approximate-medians"))

@@ -105,3 +105,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, folder):
 def test_cube_repeats_no_patient_per_level(clean):
     plan = _plan(cube.claims_cube(clean))
     assert "Generate inline" in plan and not any("Generate" in line and "patient_id" in line for line in plan.splitlines())
+
+
+def test_approximate_medians_are_found_before_they_are_joined(spark, folder):
+    assert "Aggregate" not in _plan(catalog.approx_impute_claim_amount(spark, folder))
