@@ -198,14 +198,14 @@ def with_dedup_hash(df: DataFrame) -> DataFrame:
 def dedup_keep_last(df: DataFrame) -> DataFrame:
     """One row per fingerprint: the one with the greatest ``src_seq``.
 
-    Expressed as ``row_number() == 1``, which Spark plans with a partial
-    per-partition group limit before the shuffle, so a fingerprint repeated
-    millions of times reaches the exchange at most once per input partition.
+    Rows go to their fingerprint's task first and are sorted there. Else Spark
+    would also sort each input partition before the shuffle, to drop repeats
+    early, and such large sorts of whole records spill to disk.
     """
     if "dedup_hash" not in df.columns:
         df = with_dedup_hash(df)
     w = Window.partitionBy("dedup_hash").orderBy(F.col("src_seq").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.repartition("dedup_hash").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def imputed_feed(raw: DataFrame) -> DataFrame:
@@ -225,9 +225,9 @@ def prepare(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
 def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     """The clean claims table (one row per surviving fingerprint) from the raw feed.
 
-    Steps 1-2 need the medians over every row with ids; steps 3-7 are then
-    one projection and one filter over the imputed rows, and step 8 is the
-    only shuffle of claim rows.
+    Steps 1-2 need the medians over every row with ids. Step 8 is the only
+    shuffle of claim rows; the columns of steps 3, 6 and 7 depend on each row
+    alone and are added after it, so that they needn't be shuffled.
     """
     imputed = imputed_feed(raw)
     kept = imputed.where(~is_future_submission(cfg) & ~is_invalid_sequence())
@@ -237,13 +237,13 @@ def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
         "icd10_code": F.when(valid, F.col("icd10_code")).otherwise(F.lit(cfg.icd10_placeholder)),
     }
     features = feature_columns(cfg)
-    row = kept.select(
+    latest = dedup_keep_last(kept.select(*RAW_COLUMNS, fx.dedup_hash(F.col("claim_amount")).alias("dedup_hash")))
+    return latest.select(
         *[base.get(c, F.col(c)).alias(c) for c in RAW_COLUMNS],
         F.when(valid, F.lit(0)).otherwise(F.lit(1)).alias("icd10_flag"),
         *[e.alias(n) for n, e in features.items()],
-        fx.dedup_hash(F.col("claim_amount")).alias("dedup_hash"),
-    )
-    return dedup_keep_last(row).select(CLEAN_COLUMNS)
+        "dedup_hash",
+    ).select(CLEAN_COLUMNS)
 
 
 def feed_counts(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:

@@ -199,6 +199,8 @@ def cleaned_by_day(rows: DataFrame, medians: DataFrame, cfg: ClaimsConfig = DEFA
     df = cleaning.fill_denial_reason(df, cfg)
     df = cleaning.drop_invalid_date_sequence(cleaning.drop_future_submissions(df, cfg))
     df = cleaning.with_dedup_hash(cleaning.add_features(cleaning.validate_icd10(df, cfg), cfg))
+    # Dealt by fingerprint alone, which also serves the steps that compare a fingerprint's days.
+    df = df.repartition("dedup_hash")
     latest = Window.partitionBy("dedup_hash", "batch_date").orderBy(F.col("src_seq").desc())
     df = df.withColumn("batch_date", batch_day()).withColumn("_rn", F.row_number().over(latest))
     return df.where("_rn = 1").select(*CLEAN_COLUMNS, "batch_date")

@@ -33,9 +33,9 @@ MOST_FOLDERS = 16
 
 
 def latest_per_hash(df: DataFrame) -> DataFrame:
-    """Latest record (greatest ``src_seq``) per fingerprint; copies share a ``src_seq``."""
+    """Latest record (greatest ``src_seq``) per fingerprint; copies share a ``src_seq``. Records are sorted in their fingerprint's task only."""
     w = Window.partitionBy("dedup_hash").orderBy(F.col("src_seq").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.repartition("dedup_hash").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

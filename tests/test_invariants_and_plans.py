@@ -6,6 +6,7 @@ import pytest
 
 from claimflow.operators import analytics, approx, cleaning, cube, reports
 from claimflow.plans import catalog
+from claimflow.streaming import incremental, merged_table
 from compare import diff, rows_of_spark
 
 
@@ -102,6 +103,13 @@ def test_scan_prunes_columns_and_pushes_filters(spark, folder):
     assert "PushedFilters: [IsNull(resolved_at), IsNotNull(claim_id)]" in text
 
 
+def test_claims_are_sorted_only_after_their_shuffle(spark, folder):
+    raw = catalog.raw_claims(spark, folder)
+    for df in (cleaning.clean_claims(raw), merged_table.latest_per_hash(cleaning.with_dedup_hash(raw)), incremental.rebuild(raw)):
+        _, *shuffles = _plan(df).split("Exchange hashpartitioning(dedup_hash")
+        assert len(shuffles) == 1 and "Sort" not in shuffles[0]
+
+
 def test_cube_repeats_no_patient_per_level(clean):
     plan = _plan(cube.claims_cube(clean))
     assert "Generate inline" in plan and not any("Generate" in line and "patient_id" in line for line in plan.splitlines())
