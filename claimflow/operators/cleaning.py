@@ -63,20 +63,20 @@ def specialty_medians(df: DataFrame) -> DataFrame:
     Returns ``provider_specialty`` and ``median_cents``; the row with a null
     specialty carries the median over every row, which is what a claim with
     no specialty takes. A specialty whose amounts are all missing has no row.
-    Each amount is counted once for its specialty and once for the overall
-    group, so one histogram shuffle serves both.
+    The feed is read once, to count its amounts per specialty. The counts are
+    stored, and all medians are found in them.
     """
     cents = (F.col("claim_amount").try_cast(T.DecimalType(18, 2)) * 100).cast("long")
+    counts = stored(value_histogram(df.select("provider_specialty", cents.alias("c")), ["provider_specialty"], "c"), "amount-counts")
     groups = F.array(
         F.struct(F.lit(1).alias("is_all"), F.lit(None).cast("string").alias("spec")),
         F.struct(F.lit(0).alias("is_all"), F.col("provider_specialty").alias("spec")),
     )
-    amounts = (
-        df.select(F.explode(groups).alias("g"), cents.alias("c"))
-        .select("g.is_all", "g.spec", "c")
+    hist = (
+        counts.select(F.explode(groups).alias("g"), "v", "cnt")
+        .select("g.is_all", "g.spec", "v", "cnt")
         .where((F.col("is_all") == 1) | F.col("spec").isNotNull())
     )
-    hist = value_histogram(amounts, ["is_all", "spec"], "c")
     medians = median_from_histogram(hist, ["is_all", "spec"])
     return medians.select(F.col("spec").alias("provider_specialty"), half_of().alias("median_cents"))
 

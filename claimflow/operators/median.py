@@ -11,7 +11,7 @@ specialty may carry a third of the feed. So amounts take a two-level route:
    holding the two middle ranks with a window over that small table;
 3. rank the distinct values inside only those buckets (at most ``width`` each).
 
-The histogram is one shuffle whose output is reused by both levels.
+Both levels read the histogram, so callers store it first.
 
 Every window runs over aggregated rows whose count is bounded by the value
 range, never over claim rows.
@@ -39,8 +39,8 @@ def median_from_histogram(hist: DataFrame, keys: list[str], width: int = COARSE_
 
     Returns keys and ``median_x2``: the sum of the two middle values (twice
     the median), so callers can round the half without floating point. Keys
-    may be null; a null key is a group of its own. ``hist`` feeds both
-    levels, so Spark computes its shuffle once and reuses it.
+    may be null; a null key is a group of its own. A value may have several
+    rows, whose counts add up. ``hist`` feeds both levels and is best stored.
     """
     b = F.floor(F.col("v") / F.lit(width)).cast("long")
     bucketed = hist.withColumn("b", b)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from claimflow.operators import analytics, approx, cleaning, cube, reports
-from claimflow.plans import catalog
-from claimflow.streaming import incremental, merged_table
+from claimflow.plans import catalog, jobs, sql_reports
+from claimflow.sources import sinks
+from claimflow.streaming import incremental, merged_table, stream_dedup
 from compare import diff, rows_of_spark
 
 
@@ -117,3 +118,7 @@ def test_cube_repeats_no_patient_per_level(clean):
 
 def test_approximate_medians_are_found_before_they_are_joined(spark, folder):
     assert "Aggregate" not in _plan(catalog.approx_impute_claim_amount(spark, folder))
+
+
+def test_medians_read_stored_counts_not_the_feed(spark, folder):
+    assert "claim_records" not in _plan(cleaning.specialty_medians(catalog.raw_claims(spark, folder)))
