@@ -195,17 +195,23 @@ def with_dedup_hash(df: DataFrame) -> DataFrame:
     return df.withColumn("dedup_hash", fx.dedup_hash(amount))
 
 
-def dedup_keep_last(df: DataFrame) -> DataFrame:
+def dedup_keep_last(df: DataFrame, by_month: bool = False) -> DataFrame:
     """One row per fingerprint: the one with the greatest ``src_seq``.
 
     Rows go to their fingerprint's task first and are sorted there. Else Spark
     would also sort each input partition before the shuffle, to drop repeats
     early, and such large sorts of whole records spill to disk.
+
+    With ``by_month``, tasks get ranges of ``year_month`` and fingerprint, so
+    that a table partitioned by month can be written without another shuffle.
+    A fingerprint includes the service date, so its rows share their month.
     """
     if "dedup_hash" not in df.columns:
         df = with_dedup_hash(df)
-    w = Window.partitionBy("dedup_hash").orderBy(F.col("src_seq").desc())
-    return df.repartition("dedup_hash").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    keys = ["year_month", "dedup_hash"] if by_month else ["dedup_hash"]
+    w = Window.partitionBy(*keys).orderBy(F.col("src_seq").desc())
+    dealt = df.repartitionByRange(*keys) if by_month else df.repartition(*keys)
+    return dealt.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def imputed_feed(raw: DataFrame) -> DataFrame:
@@ -222,12 +228,13 @@ def prepare(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     return fill_denial_reason(df, cfg)
 
 
-def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
+def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT, by_month: bool = False) -> DataFrame:
     """The clean claims table (one row per surviving fingerprint) from the raw feed.
 
     Steps 1-2 need the medians over every row with ids. Step 8 is the only
     shuffle of claim rows; the columns of steps 3, 6 and 7 depend on each row
-    alone and are added after it, so that they needn't be shuffled.
+    alone and are added after it, so that they needn't be shuffled. ``by_month`` gathers each month's rows
+    in few tasks, for :func:`~claimflow.sources.sinks.write_clean_table`.
     """
     imputed = imputed_feed(raw)
     kept = imputed.where(~is_future_submission(cfg) & ~is_invalid_sequence())
@@ -237,7 +244,8 @@ def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
         "icd10_code": F.when(valid, F.col("icd10_code")).otherwise(F.lit(cfg.icd10_placeholder)),
     }
     features = feature_columns(cfg)
-    latest = dedup_keep_last(kept.select(*RAW_COLUMNS, fx.dedup_hash(F.col("claim_amount")).alias("dedup_hash")))
+    month = [features["year_month"].alias("year_month")] if by_month else []
+    latest = dedup_keep_last(kept.select(*RAW_COLUMNS, *month, fx.dedup_hash(F.col("claim_amount")).alias("dedup_hash")), by_month)
     return latest.select(
         *[base.get(c, F.col(c)).alias(c) for c in RAW_COLUMNS],
         F.when(valid, F.lit(0)).otherwise(F.lit(1)).alias("icd10_flag"),

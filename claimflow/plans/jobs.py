@@ -107,7 +107,7 @@ def run_etl(spark: SparkSession, raw: DataFrame, paths: EtlPaths, cfg: ClaimsCon
     run_ts = dt.datetime.now().replace(microsecond=0)
     run_id = new_run_id()
     raw = cleaning.conform_feed(raw)
-    rows_out = sinks.write_clean_table(cleaning.clean_claims(raw, cfg), paths.clean)
+    rows_out = sinks.write_clean_table(cleaning.clean_claims(raw, cfg, by_month=True), paths.clean, by_month=True)
     table = sinks.read_clean_table(spark, paths.clean)
     sinks.write_error_flags(sinks.error_flags(table, run_ts), paths.flags)
     rules = [r.asDict() for r in quality.validation_report(table, cfg).orderBy("rule_order").collect()]

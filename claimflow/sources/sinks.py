@@ -24,11 +24,15 @@ def write_counted(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
-def write_clean_table(df: DataFrame, path: str) -> int:
-    """Replace the clean table, partitioned by service month; return rows written."""
+def write_clean_table(df: DataFrame, path: str, by_month: bool = False) -> int:
+    """Replace the clean table, partitioned by service month; return rows written.
+
+    Gathered by month, each month is a few files. ``by_month`` says that the rows of ``df`` lie so already.
+    """
     def write(d: DataFrame) -> None:
-        # Gathered by month, each month is a few files; a large month is split again.
-        d.select(CLEAN_COLUMNS).hint("rebalance", "year_month").write.mode("overwrite").partitionBy("year_month").parquet(path)
+        d = d.select(CLEAN_COLUMNS)
+        d = d if by_month else d.hint("rebalance", "year_month")  # a large month is split again
+        d.write.mode("overwrite").option("compression", "zstd").partitionBy("year_month").parquet(path)
 
     return write_counted(df, write)
 

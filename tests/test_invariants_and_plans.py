@@ -120,5 +120,16 @@ def test_approximate_medians_are_found_before_they_are_joined(spark, folder):
     assert "Aggregate" not in _plan(catalog.approx_impute_claim_amount(spark, folder))
 
 
+def test_monthly_table_needs_one_shuffle_of_claims(spark, folder, scratch):
+    raw = catalog.raw_claims(spark, folder)
+    by_month = cleaning.clean_claims(raw, by_month=True)
+    plan = _plan(by_month)
+    assert plan.count("+- Exchange ") == plan.count("+- Exchange rangepartitioning(year_month") == 1
+    sinks.write_clean_table(by_month, f"{scratch}/clean", by_month=True)
+    cols = cleaning.CLEAN_COLUMNS
+    written = rows_of_spark(sinks.read_clean_table(spark, f"{scratch}/clean"), cols)
+    assert diff(written, rows_of_spark(cleaning.clean_claims(raw), cols)) == ([], [])
+
+
 def test_medians_read_stored_counts_not_the_feed(spark, folder):
     assert "claim_records" not in _plan(cleaning.specialty_medians(catalog.raw_claims(spark, folder)))
