@@ -261,7 +261,7 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 def clean_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the clean table with the folder's clean claims; one row with the count loaded."""
     paths = _etl_paths(spark, "clean_table_load", folder)
-    rows = sinks.write_clean_table(cleaning.clean_claims(_raw(spark, folder)), paths.clean)
+    rows = sinks.write_clean_table(cleaning.clean_claims(_raw(spark, folder), by_month=True), paths.clean, by_month=True)
     run_ts = dt.datetime.now().replace(microsecond=0)
     sinks.append_audit_row(spark, paths.audit, new_run_id(), "LOAD", "claims_clean", rows, "SUCCESS",
                            f"Loaded {rows} clean claims", run_ts)
