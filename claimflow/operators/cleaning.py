@@ -233,7 +233,8 @@ def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT, by_month: bool = F
 
     Steps 1-2 need the medians over every row with ids. Step 8 is the only
     shuffle of claim rows; the columns of steps 3, 6 and 7 depend on each row
-    alone and are added after it, so that they needn't be shuffled. ``by_month`` gathers each month's rows
+    alone and are added after it, so that they needn't be shuffled, and
+    fingerprints are shuffled as bytes. ``by_month`` gathers each month's rows
     in few tasks, for :func:`~claimflow.sources.sinks.write_clean_table`.
     """
     imputed = imputed_feed(raw)
@@ -245,12 +246,12 @@ def clean_claims(raw: DataFrame, cfg: ClaimsConfig = DEFAULT, by_month: bool = F
     }
     features = feature_columns(cfg)
     month = [features["year_month"].alias("year_month")] if by_month else []
-    latest = dedup_keep_last(kept.select(*RAW_COLUMNS, *month, fx.dedup_hash(F.col("claim_amount")).alias("dedup_hash")), by_month)
+    latest = dedup_keep_last(kept.select(*RAW_COLUMNS, *month, F.unhex(fx.dedup_hash(F.col("claim_amount"))).alias("dedup_hash")), by_month)
     return latest.select(
         *[base.get(c, F.col(c)).alias(c) for c in RAW_COLUMNS],
         F.when(valid, F.lit(0)).otherwise(F.lit(1)).alias("icd10_flag"),
         *[e.alias(n) for n, e in features.items()],
-        "dedup_hash",
+        F.lower(F.hex("dedup_hash")).alias("dedup_hash"),
     ).select(CLEAN_COLUMNS)
 
 

@@ -133,3 +133,9 @@ def test_monthly_table_needs_one_shuffle_of_claims(spark, folder, scratch):
 
 def test_medians_read_stored_counts_not_the_feed(spark, folder):
     assert "claim_records" not in _plan(cleaning.specialty_medians(catalog.raw_claims(spark, folder)))
+
+
+def test_fingerprints_are_shuffled_as_bytes(spark, folder, scratch):
+    raw = catalog.raw_claims(spark, folder)
+    for df in (cleaning.clean_claims(raw),):
+        assert "unhex" in _plan(df).split("Exchange hashpartitioning(dedup_hash")[1]
