@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from claimflow.session import stored
 
 DATES = ("service_date", "submission_date", "decision_date")
+#: What the export is made from.
+CLAIM_COLUMNS = (
+    "claim_id", "patient_id", "provider_id", "payer_id", "icd10_code", "diagnosis_category", "claim_type", *DATES,
+    "claim_amount", "approved_amount", "status", "denial_reason", "processing_days", "submission_lag_days",
+)
 #: Codes and reasons are shown only if this many patients share them.
 MIN_PATIENTS = 11
 #: Earlier years of birth are shown as this one, since very old patients are few.

@@ -300,13 +300,14 @@ def deidentified_claims(spark: SparkSession, folder: str) -> DataFrame:
     """
     patients = conform(spark.read.parquet(f"{folder}/patients.parquet"), PATIENTS, "patients")
     secret = os.environ.get("CLAIMFLOW_EXPORT_SECRET") or secrets.token_hex(32)
-    return _replaced(privacy.deidentified_claims(_stored_clean(spark, folder), patients, secret), "deidentified_claims", folder)
+    clean = stored(cleaning.clean_claims(_raw(spark, folder)).select(*privacy.CLAIM_COLUMNS), "clean-claims")
+    return _replaced(privacy.deidentified_claims(clean, patients, secret), "deidentified_claims", folder)
 
 
 def _replaced(df: DataFrame, job: str, folder: str) -> DataFrame:
     """``df`` written as the job's table in place of earlier content, and read back."""
     path = f"{deployment_path(df.sparkSession, job, folder)}/{job}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

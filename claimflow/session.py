@@ -62,7 +62,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Like a checkpoint it cuts the lineage, but it computes ``df`` only once, and its size is known to later joins.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

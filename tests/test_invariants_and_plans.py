@@ -139,3 +139,22 @@ def test_fingerprints_are_shuffled_as_bytes(spark, folder, scratch):
     raw = catalog.raw_claims(spark, folder)
     for df in (cleaning.clean_claims(raw),):
         assert "unhex" in _plan(df).split("Exchange hashpartitioning(dedup_hash")[1]
+
+
+@pytest.mark.parametrize("job", ["deidentified_claims"])
+def test_jobs_store_no_unused_claim_columns(spark, folder, monkeypatch, job):
+    kept = {}
+
+    class Stop(Exception):
+        pass
+
+    def stored(df, name):
+        kept[name] = set(df.columns)
+        raise Stop
+
+    owner = sql_reports if job == "sql_analytics_run" else jobs
+    monkeypatch.setattr(owner, "stored", stored)
+    with pytest.raises(Stop):
+        getattr(owner, job)(spark, folder)
+    assert not {"dedup_hash", "received_at"} & kept["clean-claims"]
+    assert job != "deidentified_claims" or "provider_name" not in kept["clean-claims"]
