@@ -319,7 +319,8 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return stored(cleaning.clean_claims(_raw(spark, folder)), "clean-claims")
+    """The folder's clean claims without the two columns that no report, export or dimension shows."""
+    return stored(cleaning.clean_claims(_raw(spark, folder)).drop("dedup_hash", "received_at"), "clean-claims")
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
