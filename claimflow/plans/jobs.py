@@ -184,7 +184,7 @@ def build_star(clean: DataFrame) -> dict[str, DataFrame]:
 
 def write_star(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
     return {
-        name: sinks.write_counted(df, lambda d, n=name: d.write.mode("overwrite").parquet(f"{root}/{n}"))
+        name: sinks.write_counted(df, lambda d, n=name: d.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/{n}"))
         for name, df in tables.items()
     }
 
