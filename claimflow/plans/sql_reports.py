@@ -57,7 +57,7 @@ def publish(spark: SparkSession, name: str, path: str) -> None:
 def sql_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
     """Publish seven names for SQL and write eleven ordered results; one row for each with the rows it holds."""
     root = deployment_path(spark, "sql_analytics", folder)
-    clean = stored(clean_claims(raw_claims(spark, folder)), "clean-claims")
+    clean = stored(clean_claims(raw_claims(spark, folder)).drop("dedup_hash", "received_at"), "clean-claims")
     clean.select(CLAIMS_FACT.names).write.mode("overwrite").parquet(f"{root}/claims")
     analytics.executive_kpis(clean).write.mode("overwrite").parquet(f"{root}/{KPI_VIEW}")
     views = {"claims": f"{root}/claims", KPI_VIEW: f"{root}/{KPI_VIEW}"} | {name: table_path(folder, name) for name in DIMENSIONS}

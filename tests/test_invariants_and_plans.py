@@ -141,7 +141,7 @@ def test_fingerprints_are_shuffled_as_bytes(spark, folder, scratch):
         assert "unhex" in _plan(df).split("Exchange hashpartitioning(dedup_hash")[1]
 
 
-@pytest.mark.parametrize("job", ["deidentified_claims", "star_schema_build", "analysis_report_files"])
+@pytest.mark.parametrize("job", ["deidentified_claims", "star_schema_build", "analysis_report_files", "sql_analytics_run"])
 def test_jobs_store_no_unused_claim_columns(spark, folder, monkeypatch, job):
     kept = {}
 
