@@ -38,6 +38,15 @@ def latest_per_hash(df: DataFrame) -> DataFrame:
     return df.repartition("dedup_hash").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def hash_as_bytes(df: DataFrame) -> DataFrame:
+    """``df`` with its fingerprints as bytes, which take half the room of their hex text in a shuffle."""
+    return df.withColumn("dedup_hash", F.unhex("dedup_hash"))
+
+
+def hash_as_text(df: DataFrame) -> DataFrame:
+    return df.withColumn("dedup_hash", F.lower(F.hex("dedup_hash")))
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path`` read with ``schema``; created empty when it does not exist yet.
 
@@ -56,6 +65,10 @@ def new_folder(table: str) -> str:
     return f"{table}/data/{new_run_id()}"
 
 
+def write_rows(df: DataFrame, folder: str) -> None:
+    df.write.option("compression", "zstd").parquet(f"{folder}/rows")
+
+
 def live_folders(spark: SparkSession, table: str) -> list[str]:
     """The latest base and the batches since; compaction keeps this list short."""
     log = commits(spark, table)
@@ -80,13 +93,13 @@ def read_part(spark: SparkSession, table: str, part: str, schema: T.StructType)
 
 def read(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The table's rows: the latest record of each fingerprint."""
-    return latest_per_hash(read_part(spark, table, "rows", schema))
+    return hash_as_text(latest_per_hash(hash_as_bytes(read_part(spark, table, "rows", schema))))
 
 
 def append(spark: SparkSession, table: str, updates: DataFrame) -> None:
     """Merge ``updates`` into the table; only they are written."""
     folder = new_folder(table)
-    latest_per_hash(updates).write.parquet(f"{folder}/rows")
+    write_rows(hash_as_text(latest_per_hash(hash_as_bytes(updates))), folder)
     commit(spark, table, folder)
 
 
@@ -97,5 +110,5 @@ def is_compaction_due(spark: SparkSession, table: str) -> bool:
 def compact(spark: SparkSession, table: str, schema: T.StructType) -> None:
     """Write the table's present rows as its new base."""
     folder = new_folder(table)
-    read(spark, table, schema).write.parquet(f"{folder}/rows")
+    write_rows(read(spark, table, schema), folder)
     commit(spark, table, folder, is_base=True)

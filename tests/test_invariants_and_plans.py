@@ -137,7 +137,9 @@ def test_medians_read_stored_counts_not_the_feed(spark, folder):
 
 def test_fingerprints_are_shuffled_as_bytes(spark, folder, scratch):
     raw = catalog.raw_claims(spark, folder)
-    for df in (cleaning.clean_claims(raw),):
+    merged_table.append(spark, f"{scratch}/kept", cleaning.with_dedup_hash(raw))
+    kept = merged_table.read(spark, f"{scratch}/kept", stream_dedup.KEPT_CLAIMS)
+    for df in (cleaning.clean_claims(raw), kept):
         assert "unhex" in _plan(df).split("Exchange hashpartitioning(dedup_hash")[1]
 
 
