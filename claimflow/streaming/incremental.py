@@ -188,7 +188,7 @@ def cumulative_medians(rows: DataFrame, amounts: DataFrame, width: int = COARSE_
 
 
 def cleaned_by_day(rows: DataFrame, medians: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
-    """The cleaning chain on id-checked feed rows, day by day: the latest row per fingerprint and ``batch_date``."""
+    """The cleaning chain on id-checked feed rows, day by day: the latest row per fingerprint, here as bytes, and ``batch_date``."""
     wanted = F.when(is_absent(rows), day_number(batch_day())).otherwise(-1 - F.pmod(F.hash("claim_id"), F.lit(10_000)))
     medians = medians.select(F.col("spec").alias("_spec"), F.col("day").alias("_day"), "median_cents")
     found = rows.withColumn("_wanted", wanted).join(
@@ -196,21 +196,21 @@ def cleaned_by_day(rows: DataFrame, medians: DataFrame, cfg: ClaimsConfig = DEFA
     )
     amount = F.when(is_absent(rows), F.col("median_cents") / F.lit(100.0)).otherwise(F.col("claim_amount"))
     df = cleaning.with_money(found.withColumn("claim_amount", amount).select(rows.columns))
-    df = cleaning.fill_denial_reason(df, cfg)
     df = cleaning.drop_invalid_date_sequence(cleaning.drop_future_submissions(df, cfg))
-    df = cleaning.with_dedup_hash(cleaning.add_features(cleaning.validate_icd10(df, cfg), cfg))
     # Dealt by fingerprint alone, which also serves the steps that compare a fingerprint's days.
-    df = df.repartition("dedup_hash")
+    df = merged_table.hash_as_bytes(cleaning.with_dedup_hash(df)).repartition("dedup_hash")
     latest = Window.partitionBy("dedup_hash", "batch_date").orderBy(F.col("src_seq").desc())
-    df = df.withColumn("batch_date", batch_day()).withColumn("_rn", F.row_number().over(latest))
-    return df.where("_rn = 1").select(*CLEAN_COLUMNS, "batch_date")
+    df = df.withColumn("batch_date", batch_day()).withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
+    # What depends on each row alone is added last, so that it needn't be shuffled.
+    df = cleaning.add_features(cleaning.validate_icd10(cleaning.fill_denial_reason(df, cfg), cfg), cfg)
+    return df.select(*CLEAN_COLUMNS, "batch_date")
 
 
 def rebuild(raw: DataFrame, cfg: ClaimsConfig = DEFAULT) -> DataFrame:
     """The table after merging every day in order, computed in one pass and without a store."""
     rows = _typed(raw)
     medians = stored(cumulative_medians(rows, amount_counts(rows)), "daily-medians")
-    return merged_table.latest_per_hash(cleaned_by_day(rows, medians, cfg)).select(CLEAN_COLUMNS)
+    return merged_table.hash_as_text(merged_table.latest_per_hash(cleaned_by_day(rows, medians, cfg))).select(CLEAN_COLUMNS)
 
 
 def merge_days(spark: SparkSession, store: Store, raw: DataFrame, received: dict[dt.date, int], cfg: ClaimsConfig = DEFAULT) -> None:
@@ -226,12 +226,12 @@ def merge_days(spark: SparkSession, store: Store, raw: DataFrame, received: dict
 
     # A day's row is new to the table, replaces an earlier one, or comes too late.
     cleaned = cleaned_by_day(rows, medians, cfg)
-    stored_rows = merged_table.read_part(spark, store.table, "rows", CLEAN_CLAIMS).groupBy("dedup_hash").agg(F.max("src_seq").alias("_stored"))
+    stored_rows = merged_table.hash_as_bytes(merged_table.read_part(spark, store.table, "rows", CLEAN_CLAIMS)).groupBy("dedup_hash").agg(F.max("src_seq").alias("_stored"))
     earlier = Window.partitionBy("dedup_hash").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
     before = F.greatest("_stored", F.max("src_seq").over(earlier))
     change = F.when(before.isNull(), "insert").when(F.col("src_seq") > before, "update")
     merged = cleaned.join(stored_rows, "dedup_hash", "left").withColumn("change", change).where("change is not null")
-    merged.drop("_stored").write.parquet(f"{folder}/rows")
+    merged_table.write_rows(merged_table.hash_as_text(merged.drop("_stored")), folder)
 
     written = spark.read.parquet(f"{folder}/rows").groupBy("batch_date", "change").count().collect()
     changes = {(r["batch_date"], r["change"]): r["count"] for r in written}
@@ -260,7 +260,7 @@ def write_audit_rows(spark: SparkSession, store: Store) -> None:
 def compact(spark: SparkSession, store: Store) -> None:
     """Write the present rows and amounts as the table's new base."""
     folder = merged_table.new_folder(store.table)
-    read_clean(spark, store).write.parquet(f"{folder}/rows")
+    merged_table.write_rows(read_clean(spark, store), folder)
     amounts = merged_table.read_part(spark, store.table, "amounts", AMOUNTS)
     amounts.groupBy("provider_specialty", "v").agg(F.max("batch").alias("batch"), F.sum("cnt").alias("cnt")).select(AMOUNTS.names).write.parquet(f"{folder}/amounts")
     merged_table.commit(spark, store.table, folder, is_base=True)

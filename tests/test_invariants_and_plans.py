@@ -139,10 +139,15 @@ def test_fingerprints_are_shuffled_as_bytes(spark, folder, scratch):
     raw = catalog.raw_claims(spark, folder)
     merged_table.append(spark, f"{scratch}/kept", cleaning.with_dedup_hash(raw))
     kept = merged_table.read(spark, f"{scratch}/kept", stream_dedup.KEPT_CLAIMS)
-    for df in (cleaning.clean_claims(raw), kept):
+    for df in (cleaning.clean_claims(raw), kept, incremental.rebuild(raw)):
         assert "unhex" in _plan(df).split("Exchange hashpartitioning(dedup_hash")[1]
 
 
+def test_features_are_added_after_the_merge_shuffle(spark, folder):
+    below = _plan(incremental.rebuild(catalog.raw_claims(spark, folder))).split("Exchange hashpartitioning(dedup_hash")[1]
+    assert "claim_risk_tier" not in below and "payment_gap" not in below
+
+
 @pytest.mark.parametrize("job", ["deidentified_claims", "star_schema_build", "analysis_report_files", "sql_analytics_run"])
 def test_jobs_store_no_unused_claim_columns(spark, folder, monkeypatch, job):
     kept = {}
