@@ -7,11 +7,13 @@ and forgotten. The text itself is never altered, so decoding returns it exactly.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,12 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from claimflow.llm.texts import Texts, map_texts, read_table
 
 BLANK = "▁"
-#: Stretches of text whose ids a worker remembers.
-REMEMBERED = 100_000
+#: The log probability of a character that is no piece.
+UNKNOWN = -30.0
+#: Stretches of fewer characters are searched together.
+SHORT = 64
+#: Bytes of text whose stretches are gathered at once.
+STEP = 1 << 20
 #: Characters of a long stretch that are searched at a time, which keeps the search's lists short.
 SLICE = 4096
 
@@ -34,10 +40,6 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-#: One memory for each worker, for the model in use; it outlives single queries but never adds up.
-_memory: dict[str, dict[str, bytes]] = {}
-
-
 class Pieces:
     """The pieces of a model with their log probabilities; text blanks stand where pieces have their blank mark.
 
@@ -47,7 +49,6 @@ class Pieces:
 
     def __init__(self, model: bytes) -> None:
         file = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.name = hashlib.md5(model).hexdigest()
         size = file.get_piece_size()
         plain = [k for k in range(size) if not (file.is_byte(k) or file.is_control(k) or file.is_unknown(k) or file.is_unused(k))]
         scores = {k: file.get_score(k) for k in plain}
@@ -58,14 +59,8 @@ class Pieces:
         texts = {k: file.id_to_piece(k).replace(BLANK, " ") for k in plain}
         self.score = {texts[k]: (scores[k], k) for k in plain}
         self.longest = max(map(len, self.score))
-        #: The pieces as a tree of characters: what follows, and the log probability and id of the piece that ends here.
-        self.tree: dict[str, list] = {}
-        for text, (chance, k) in self.score.items():
-            after, node = self.tree, None
-            for c in text:
-                node = after.setdefault(c, [{}, None, -1])
-                after = node[0]
-            node[1:] = chance, k
+        self.chance = np.array([scores.get(k, -math.inf) for k in range(size)] + [UNKNOWN])
+        self._plant()
         self.byte = {int(file.id_to_piece(k)[3:5], 16): k for k in range(size) if file.is_byte(k)}
         self.unknown = file.unk_id()
         #: Bytes of each id; ids without text give none.
@@ -82,16 +77,58 @@ class Pieces:
         free = not any(b == " " and a != " " for a, b in inside)
         #: Stretches between boundaries that no piece crosses.
         self.stretch = re.compile(f" *[^ {alone}]+| +|[{alone}]" if free and alone else " *[^ ]+| +" if free else r"(?s).+")
-        if self.name not in _memory:
-            _memory.clear()
-        self.known = _memory.setdefault(self.name, {})
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("stretch", "known")}
+    def _plant(self) -> None:
+        """Lays the pieces out as a tree of characters in flat arrays, so that many places can walk it at once.
 
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._prepare()
+        What follows node ``n`` by the symbol ``s`` is node ``base[n] + s``, if that one's parent is ``n``.
+        """
+        alphabet = {c: k for k, c in enumerate(sorted({c for text in self.score for c in text}), 1)}
+        self.symbol = np.zeros(max(map(ord, alphabet), default=0) + 2, np.int32)  # 0: in no piece
+        self.symbol[[*map(ord, alphabet)]] = [*alphabet.values()]
+        after: list[dict[int, int]] = [{}]
+        ends = {}
+        for text, (_, k) in self.score.items():
+            node = 0
+            for c in text:
+                node = after[node].setdefault(alphabet[c], len(after))
+                if node == len(after):
+                    after.append({})
+            ends[node] = k
+        first, base, place, taken = 1, [0] * len(after), [0] * len(after), set()
+        for node in sorted(range(len(after)), key=lambda n: -len(after[n])):
+            while any(first + s in taken for s in after[node]):
+                first += 1
+            base[node] = first
+            for s, child in after[node].items():
+                place[child] = first + s
+                taken.add(first + s)
+        size = first + len(alphabet) + 1
+        self.base, self.parent, self.piece = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
+        self.base[place] = base
+        for node, children in enumerate(after):
+            self.parent[[place[child] for child in children.values()]] = place[node]
+        self.piece[[place[node] for node in ends]] = [*ends.values()]
+
+    def _ways(self, text: str, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and id of all pieces in a text that start from ``first`` on and before ``last``.
+
+        Characters that are no piece count as pieces with the id -1.
+        """
+        codes = np.frombuffer(text[first : last + self.longest].encode("utf-32-le"), "<u4")
+        symbols = np.concatenate([self.symbol[np.minimum(codes, len(self.symbol) - 1)], np.zeros(self.longest, np.int32)])
+        start, node = np.arange(last - first), np.zeros(last - first, np.int32)
+        found = []
+        for width in range(1, self.longest + 1):
+            after = self.base[node] + symbols[start + width - 1]
+            there = self.parent[after] == node
+            piece = np.where(there, self.piece[after], -1)
+            whole = piece >= 0 if width > 1 else np.ones(len(start), bool)
+            found.append((start[whole] + first, start[whole] + first + width, piece[whole]))
+            start, node = start[there], after[there]
+            if not len(start):
+                break
+        return tuple(map(np.concatenate, zip(*found)))
 
     def search(self, parts: Iterable[str]) -> Iterator[int]:
         """The ids of the likeliest pieces of a text that comes in parts.
@@ -120,18 +157,13 @@ class Pieces:
         best += [-math.inf] * more
         back += [0] * more
         token += [-1] * more
-        for start in range(at, end):
-            so_far, after, place = best[start], self.tree, start
-            for c in text[start : start + self.longest]:
-                node = after.get(c)
-                if node is None:
-                    break
-                after, chance, piece = node
-                place += 1
-                if chance is not None and so_far + chance > best[place]:
-                    best[place], back[place], token[place] = so_far + chance, start, piece
-            if text[start] not in self.score and so_far - 30 > best[start + 1]:
-                best[start + 1], back[start + 1], token[start + 1] = so_far - 30, start, -1
+        if end <= at:
+            return
+        starts, ends, ids = self._ways(text, at, end)
+        order = np.argsort(starts, kind="stable")
+        for start, place, piece, chance in zip(*(x[order].tolist() for x in (starts, ends, ids, self.chance[ids]))):
+            if best[start] + chance > best[place]:
+                best[place], back[place], token[place] = best[start] + chance, start, piece
 
     def _meeting(self, best: list[float], back: list[int], at: int) -> int:
         """The last boundary on the paths to all places from ``at`` on that have been reached."""
@@ -149,23 +181,92 @@ class Pieces:
             if token[end] >= 0:
                 ids.append(token[end])
             else:
-                ids += [self.byte.get(b, self.unknown) for b in reversed(text[start:end].encode())] if self.byte else [self.unknown]
+                ids += reversed(self._spelled(text[start:end]))
             end = start
         return ids[::-1]
 
+    def _spelled(self, character: str) -> list[int]:
+        return [self.byte.get(b, self.unknown) for b in character.encode()] if self.byte else [self.unknown]
+
+    def _search_short(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same search for many short stretches side by side: all their ids in a row, and how many each has."""
+        if not stretches:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        length = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        end = np.cumsum(length + 1) - 1
+        begin = end - length
+        text = "\0".join([*stretches, ""])
+        start, stop, piece = self._ways(text, 0, len(text))
+        depth = (np.arange(len(text)) - np.repeat(begin, length + 1)).astype(np.uint8)
+        depth[end] = SHORT  # pieces hold no zero characters, so only these single ones lie outside a stretch
+        depth = depth[start]
+        order = np.argsort(depth, kind="stable")
+        start, stop, piece = start[order], stop[order], piece[order]
+        chance = self.chance[piece]
+        best, way = np.full(len(text), -np.inf), np.zeros(len(text), np.int64)
+        best[begin] = 0
+        edges = np.cumsum([0, *np.bincount(depth, minlength=SHORT)[:SHORT]]).tolist()
+        for a, b in zip(edges, edges[1:]):  # pieces that start equally deep in their stretches end at different places
+            reached = best[start[a:b]] + chance[a:b]
+            better = np.flatnonzero(reached > best[stop[a:b]])
+            best[stop[a:b][better]] = reached[better]
+            way[stop[a:b][better]] = a + better
+        taken, sizes = [], np.zeros(len(stretches), np.int64)
+        row, at = np.arange(len(stretches)), end
+        while len(row):
+            last = way[at]
+            taken.append((row, last))
+            sizes[row] += 1
+            at = start[last]
+            more = at > begin[row]
+            row, at = row[more], at[more]
+        close = np.cumsum(sizes)
+        ways = np.zeros(sizes.sum(), np.int64)
+        for k, (row, last) in enumerate(taken, 1):
+            ways[close[row] - k] = last
+        ids = piece[ways]
+        odd = np.flatnonzero(ids < 0)
+        if len(odd):
+            spelled = [self._spelled(text[k]) for k in start[ways[odd]].tolist()]
+            repeats = np.ones(len(ids), np.int64)
+            repeats[odd] = [*map(len, spelled)]
+            sizes = np.diff(np.append(0, np.cumsum(repeats))[np.append(0, close)])
+            ids = np.repeat(ids, repeats)
+            ids[ids < 0] = [*chain.from_iterable(spelled)]
+        return ids, sizes
+
+    def encode_all(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin and the last one's end.
+
+        A blank goes before each text, as the pieces expect at the start of a word. Empty texts have no ids. A stretch
+        that comes several times is searched once.
+        """
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        used, bounds = array("q"), [0]
+        for text in texts:
+            if text:
+                used.extend(map(numbers.__getitem__, self.stretch.findall(f" {text}")))
+            bounds.append(len(used))
+        short = [s for s in numbers if len(s) < SHORT]
+        ids, sizes = self._search_short(short)
+        order = np.fromiter(map(numbers.__getitem__, short), np.int64, len(short))
+        if len(short) < len(numbers):
+            long = {k: self._search_long(s) for s, k in numbers.items() if len(s) >= SHORT}
+            ids = np.concatenate([ids, *long.values()])
+            sizes, order = np.append(sizes, [*map(len, long.values())]), np.append(order, [*long])
+        first, size = np.zeros((2, len(numbers)), np.int64)
+        first[order], size[order] = np.cumsum(sizes) - sizes, sizes
+        which = np.frombuffer(used, np.int64)
+        size = size[which]
+        ends = np.cumsum(size)
+        return ids[np.repeat(first[which] - ends + size, size) + np.arange(size.sum())], np.append(0, ends)[bounds]
+
+    def _search_long(self, stretch: str) -> np.ndarray:
+        return np.fromiter(self.search(stretch[k : k + SLICE] for k in range(0, len(stretch), SLICE)), np.int32)
+
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; a blank goes before it, as the pieces expect at the start of a word. Empty texts have none."""
-        return np.frombuffer(b"".join(map(self._ids, self.stretch.findall(f" {text}"))) if text else b"", np.int32)
-
-    def _ids(self, stretch: str) -> bytes:
-        ids = self.known.get(stretch)
-        if ids is None:
-            ids = np.fromiter(self.search(stretch[k : k + SLICE] for k in range(0, len(stretch), SLICE)), np.int32).tobytes()
-            if len(stretch) < 64:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[stretch] = ids
-        return ids
+        """Ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids; bytes that aren't UTF-8 become replacement characters."""
@@ -182,12 +283,10 @@ def encode(df: DataFrame, pieces: Pieces, text: str = "text", output: str = "ids
     shared = df.sparkSession.sparkContext.broadcast(pieces)
 
     def work(texts: Texts) -> list[pa.Array]:
-        model = shared.value
-        ids = [model.encode(t.decode()) for t in texts.strings()]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))]
+        ids, bounds = shared.value.encode_all(t.decode() for t in texts.strings())
+        return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))]
 
-    return map_texts(df, text, StructType([StructField(output, ArrayType(IntegerType()))]), work)
+    return map_texts(df, text, StructType([StructField(output, ArrayType(IntegerType()))]), work, STEP)
 
 
 def decode(df: DataFrame, pieces: Pieces, ids: str = "ids", output: str = "decoded") -> DataFrame:
@@ -220,15 +319,12 @@ def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
     added = StructType([StructField("ids", ArrayType(IntegerType())), StructField("round_trip", BooleanType())])
 
     def work(texts: Texts) -> list[pa.Array]:
-        pieces, ids, same = shared.value, [], []
-        for text in texts.strings():
-            text = text.decode()
-            ids.append(pieces.encode(text))
-            same.append(pieces.decode(ids[-1].tolist()) == text)
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))), pa.array(same)]
-
-    found = map_texts(docs.select("doc_id", "text"), "text", added, work)
+        pieces = shared.value
+        ids, bounds = pieces.encode_all(t.decode() for t in texts.strings())
+        same = [pieces.decode(ids[a:b].tolist()) == t.decode() for t, a, b in zip(texts.strings(), bounds, bounds[1:])]
+        return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), pa.array(same, pa.bool_())]
+
+    found = map_texts(docs.select("doc_id", "text"), "text", added, work, STEP)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 

@@ -1,6 +1,7 @@
 """Round trips and exact searches: pieces, token files, archive records and vectors. The inputs are made up."""
 
 import time
+import tracemalloc
 import gzip
 import json
 import os
@@ -45,6 +46,22 @@ def test_streamed_search_is_optimal(model):
         assert sum(chance.get(k, -10) for k in ids) == pytest.approx(best[-1])
 
 
+def made_up_words(count, letters="abcdethe鿿\0é"):
+    rng = random.Random(count)
+    return ["".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(count)]
+
+
+def test_encoding_keeps_no_texts_in_memory(model):
+    text = " ".join(made_up_words(20_000, "abcdefghijkl"))
+    model.encode("warm up")
+    tracemalloc.start()
+    try:
+        model.encode(text)
+        assert tracemalloc.get_traced_memory()[0] < 500_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_long_stretches_are_searched_in_slices(model, monkeypatch):
     rng = random.Random(6)
     text = "".join(rng.choice("abcdethein") for _ in range(50_000))
