@@ -7,8 +7,9 @@ what must be shuffled to a few rows for each hundred symbols:
 
 1. All windows of an anchor together are its context. Of equal contexts, the first place is kept.
 2. Where one anchor has several contexts, these may still share some windows. The first places of these contexts meet,
-   sorted by anchor, and the caller's method finds which of their windows are new. A task holds a bounded part of them;
-   so that windows met in several parts count once, the first place of each new window is kept.
+   sorted by anchor, and the caller's method finds which of their windows are new. All contexts of an anchor meet at
+   once, so a run of new windows in one context is a single row. Only a very long list is met in parts; so that windows
+   of several parts count once, each of its new windows is a row of its own, and the first place is kept.
 3. Each text learns which of its contexts and windows come first. All others are repeated.
 
 Both groupings only keep minima and are combined before each shuffle, so passages that very many texts share stay cheap.
@@ -30,6 +31,8 @@ from claimflow.llm.texts import Texts, gather, map_texts, steps
 #: Bits for a place in one block of windows; longer texts take several blocks.
 PLACE_BITS = 23
 BLOCK = 1 << 19
+#: Bits for the number of windows in a run, which never leaves its block.
+RUN_BITS = 20
 #: Bytes of texts that one step handles; what it works out takes some hundred times as much memory.
 STEP = 1 << 19
 BASE, OTHER_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
@@ -241,9 +244,13 @@ def _window_hashes(row: Row, place: np.ndarray, window: int) -> np.ndarray:
     return hashes
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins sorted batches into parts of about ``MEETING_BYTES`` that end with an anchor, if its list isn't longer."""
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int | None]]:
+    """Joins sorted batches into parts of about ``MEETING_BYTES`` that end with an anchor, if its list isn't longer.
+
+    With each part comes the last anchor whose list was cut.
+    """
     held: list[pa.RecordBatch] = []
+    shared = None
     size = 0
     for batch in batches:
         for k in range(0, batch.num_rows, 10_000):
@@ -256,13 +263,49 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gram = table.column("_gram").to_numpy()
             cut = int(np.searchsorted(gram, gram[-1]))
             if not cut and size >= 4 * MEETING_BYTES:
-                cut = len(gram)
+                cut, shared = len(gram), int(gram[0])
             if cut:
-                yield table.slice(0, cut).combine_chunks().to_batches()[0]
+                yield table.slice(0, cut).combine_chunks().to_batches()[0], shared
             held = table.slice(cut).combine_chunks().to_batches() if cut < len(gram) else []
             size = sum(b.nbytes for b in held)
     if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0], shared
+
+
+def new_windows(
+    batches: Iterator[pa.RecordBatch], row_of: Callable[[Texts], Row], window: int, within: bool, resolve: Resolve
+) -> Iterator[pa.RecordBatch]:
+    """Hash, text id and mark of the new windows among contexts that come sorted by anchor, text id and place.
+
+    If ``within``, a row stands for a run of windows: its mark is the first one's place, followed by ``RUN_BITS`` for
+    their number.
+    """
+    for batch, shared in _meetings(batches):
+        for texts in steps(batch, "_piece", 1 << 40):
+            gram, ids, firsts, anchor = (texts.rows.column(k).to_numpy() for k in range(4))
+            row = row_of(texts)
+            place = np.flatnonzero(resolve(Meeting(texts, row, gram, ids, anchor, window)))
+            owner = np.searchsorted(row.bounds, place, "right") - 1
+            if within:
+                alone = gram[owner] == shared if shared is not None else np.zeros(len(place), bool)
+                begins = np.flatnonzero(alone | (np.diff(place, prepend=-2) != 1) | (np.diff(owner, prepend=-1) != 0))
+                count = np.diff(begins, append=len(place))
+                place, owner = place[begins], owner[begins]
+                marks = (firsts[owner] + place - row.bounds[owner] << RUN_BITS) + count
+            hashes = _window_hashes(row, place, window)
+            if not within:
+                marks = _even(hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in _earliest(hashes, ids[owner], marks)], names=["_window", "_id", "_mark"])
+
+
+def _unrolled(lists: pa.Array) -> pa.Array:
+    """Lists of runs of windows as lists of each window's place, all with a flag of 0."""
+    runs = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64) >> 1
+    count = runs & ((1 << RUN_BITS) - 1)
+    ends = np.cumsum(count)
+    places = np.repeat((runs >> RUN_BITS) - ends + count, count) + np.arange(count.sum())
+    bounds = np.cumsum([0, *(n or 0 for n in lists.value_lengths().to_pylist())])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends)[bounds], pa.int32()), pa.array(places * 2))
 
 
 def find_repeats(
@@ -338,18 +381,7 @@ def find_repeats(
     schema = StructType([*long("_gram", "_id", "_first", "_anchor").fields, StructField("_piece", BinaryType())])
     met = gather(joined, text, schema, opened, STEP).repartition("_gram").sortWithinPartitions("_gram", "_id", "_first")
 
-    def new_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _meetings(batches):
-            for texts in steps(batch, "_piece", 1 << 40):
-                gram_, ids, firsts_, anchor = (texts.rows.column(k).to_numpy() for k in range(4))
-                row = row_of(texts)
-                place = np.flatnonzero(resolve(Meeting(texts, row, gram_, ids, anchor, window)))
-                owner = np.searchsorted(row.bounds, place, "right") - 1
-                hashes = _window_hashes(row, place, window)
-                marks = firsts_[owner] + place - row.bounds[owner] if within else _even(hashes)
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in _earliest(hashes, ids[owner], marks)], names=["_window", "_id", "_mark"])
-
-    new = met.mapInArrow(new_windows, long("_window", "_id", "_mark"))
+    new = met.mapInArrow(lambda batches: new_windows(batches, row_of, window, within, resolve), long("_window", "_id", "_mark"))
     firsts = listed(new.groupBy("_window").agg(place), F.lit(0), "_windows")
 
     def spans(texts: Texts) -> list[pa.Array]:
@@ -357,7 +389,8 @@ def find_repeats(
         found, marks = seen(texts, row)
         there, flag = _contains(texts.rows.column("_contexts"), found.text, marks)
         text_of, place, hashes = each_window(row, found, there & flag)
-        new, _ = _contains(texts.rows.column("_windows"), text_of, place - row.bounds[text_of] if within else _even(hashes))
+        known = texts.rows.column("_windows")
+        new, _ = _contains(_unrolled(known) if within else known, text_of, place - row.bounds[text_of] if within else _even(hashes))
         begin = np.concatenate([found.first[~there], place[~new]])
         end = np.concatenate([found.last[~there], place[~new]]) + window
         text_of = np.concatenate([found.text[~there], text_of[~new]])

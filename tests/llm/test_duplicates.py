@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from claimflow.llm import byte_dedup, passage_dedup, simhash
+from claimflow.llm import byte_dedup, passage_dedup, repeats, simhash
 from claimflow.llm.components import connected_components
 
 
@@ -113,6 +114,27 @@ def test_repeats_equal_plain_search(spark, find, split, within, seed):
     assert {r["doc_id"]: r["repeated"] for r in find(df, 12).collect()} == expected
 
 
+@pytest.mark.parametrize("size", [1 << 22, 100])
+def test_new_windows_of_a_context_come_as_one_run(monkeypatch, size):
+    monkeypatch.setattr(repeats, "MEETING_BYTES", size)
+    rng = random.Random(5)
+    # each made-up context has five bytes before and after its anchor, hence six windows of twelve bytes
+    contexts = [(gram, k, 100, 5, bytes(rng.choices(b"ab", k=5)) + b"%7d" % gram + bytes(rng.choices(b"ab", k=5))) for gram in (3, 4) for k in range(60)]
+    first = {}
+    for gram, k, place, _, text in contexts:
+        for a in range(6):
+            first.setdefault(text[a : a + 12], (k, place + a))
+    names = ["_gram", "_id", "_first", "_anchor", "_piece"]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*contexts[k : k + 20])], names=names) for k in range(0, 120, 20)]
+    rows = [r for b in repeats.new_windows(iter(batches), repeats.byte_row, 12, True, byte_dedup.induced) for r in b.to_pylist()]
+    least = {}
+    for r in rows:
+        least[r["_window"]] = min(least.get(r["_window"], (1 << 62, 0)), (r["_id"], r["_mark"]))
+    places = repeats._unrolled(pa.array([[mark * 2] for _, mark in least.values()], pa.list_(pa.int64()))).to_pylist()
+    assert sorted((k, p // 2) for (k, _), run in zip(least.values(), places) for p in run) == sorted(first.values())
+    assert size == 100 or len(rows) < 0.7 * len(first)
+
+
 def test_repeats_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert byte_dedup.repeated_bytes(empty).count() == passage_dedup.repeated_words(empty).count() == 0
