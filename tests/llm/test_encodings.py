@@ -51,6 +51,13 @@ def made_up_words(count, letters="abcdethe鿿\0é"):
     return ["".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(count)]
 
 
+def test_short_stretches_are_searched_side_by_side(model, monkeypatch):
+    texts = [" ".join(made_up_words(n)) for n in (1, 2, 300)] + ["", "a\n\n  b"]
+    expected = [[k for s in model.stretch.findall(f" {t}") for k in model.search([s])] if t else [] for t in texts]
+    monkeypatch.setattr(pieces.Pieces, "search", None)
+    assert [model.encode(t).tolist() for t in texts] == expected
+
+
 def test_encoding_keeps_no_texts_in_memory(model):
     text = " ".join(made_up_words(20_000, "abcdefghijkl"))
     model.encode("warm up")
