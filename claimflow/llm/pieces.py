@@ -30,7 +30,7 @@ UNKNOWN = -30.0
 #: Stretches of fewer characters are searched together.
 SHORT = 64
 #: Bytes of text whose stretches are gathered at once.
-STEP = 1 << 20
+STEP = 1 << 19
 #: Characters of a long stretch that are searched at a time, which keeps the search's lists short.
 SLICE = 4096
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: Bytes of text that one vectorised step handles; a longer text is handled alone and whole.
-STEP_BYTES = 1 << 22
+#: Bytes of text that one vectorised step handles; a longer text is handled alone and whole. A step's arrays take many times
+#: this, in each Python worker.
+STEP_BYTES = 1 << 19
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,6 +60,14 @@ def steps(batch: pa.RecordBatch, column: str, limit: int = STEP_BYTES) -> Iterat
         first = last
 
 
+def _by_batch(batches: Iterator[pa.RecordBatch], work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """What ``work`` makes of each batch. Arrow's spare memory is given back each time, since workers stay when tasks end."""
+    for batch in batches:
+        yield from work(batch)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     df: DataFrame, column: str, added: StructType, work: Callable[[Texts], list[pa.Array]], limit: int = STEP_BYTES
 ) -> DataFrame:
@@ -70,22 +79,20 @@ def map_texts(
     schema = StructType([source.schema[c] for c in out_names] + list(added.fields))
     types = [field.type for field in to_arrow_schema(added)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in steps(batch, column, limit):
-                new = [a if a.type == t else a.cast(t) for a, t in zip(work(texts), types)]
-                old = [texts.rows.column(texts.rows.schema.get_field_index(c)) for c in out_names]
-                yield pa.RecordBatch.from_arrays(old + new, names=out_names + list(added.names))
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for texts in steps(batch, column, limit):
+            new = [a if a.type == t else a.cast(t) for a, t in zip(work(texts), types)]
+            old = [texts.rows.column(texts.rows.schema.get_field_index(c)) for c in out_names]
+            yield pa.RecordBatch.from_arrays(old + new, names=out_names + list(added.names))
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(lambda batches: _by_batch(batches, run), schema)
 
 
 def gather(df: DataFrame, column: str, schema: StructType, work: Callable[[Texts], list[np.ndarray]], limit: int = STEP_BYTES) -> DataFrame:
     """Rows of ``schema`` that ``work`` finds in the texts, any number for each."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in steps(batch, column, limit):
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in work(texts)], names=schema.names)
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for texts in steps(batch, column, limit):
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in work(texts)], names=schema.names)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(lambda batches: _by_batch(batches, run), schema)
